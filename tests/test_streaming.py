@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators import cdc, quality
-from tidepool.operators.quality import ExpectationFailed
 from tidepool.plans import orders as steps
 from tidepool.streaming import aggregates
 from tidepool.streaming.cdc import ChangeStream
@@ -74,8 +73,22 @@ def test_quality_fail_rejects_the_landing_whole(spark, scratch, customers):
     with pytest.raises(Exception, match="valid_order_number"):
         job.run()
     assert job.read_target().count() == 2
-    events = job.read_events().collect()
-    assert [(e.batch, e.passed, e.failed) for e in events] == [(1, 2, 0)]
+    events = sorted(job.read_events().collect(), key=lambda e: e.batch)
+    assert [(e.batch, e.passed, e.failed) for e in events] == [(1, 2, 0), (2, 1, 1)]
+    with pytest.raises(Exception, match="valid_order_number"):
+        job.run()  # the rejected landing stays rejected on the next run
+    assert job.read_target().count() == 2
+
+
+def test_quality_fail_keeps_landings_before_the_first_bad_one_in_a_batch(spark, scratch, customers):
+    job = QualityPipeline(spark, f"{scratch}/landing", f"{scratch}/root", lambda: customers, quality.FAIL)
+    parts = landings(spark)
+    land(parts[0], job.landing, "orders-01.parquet")
+    land(parts[2], job.landing, "orders-02.parquet")
+    land(parts[1], job.landing, "orders-03.parquet")
+    with pytest.raises(Exception, match="valid_order_number"):
+        job.run()
+    assert sorted(r.order_id for r in job.read_target().collect()) == ["o1", "o2"]
 
 
 def test_quality_warn_and_drop_count_per_batch(spark, scratch, customers):

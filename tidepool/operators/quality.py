@@ -80,12 +80,20 @@ def check_fail_rules(df: DataFrame, expectations: list[Expectation], dataset: st
     return row
 
 
-def event_rows(
-    spark: SparkSession, run: str, dataset: str, batch: int, expectations: list[Expectation], metrics: dict
-) -> DataFrame:
-    """One event row per rule: run, dataset, batch, rule, passed, failed."""
-    rows = [
-        (run, dataset, batch, e.name, int(metrics[f"{e.name}__passed"]), int(metrics[f"{e.name}__failed"]))
-        for e in expectations
-    ]
+def rule_counts(df: DataFrame, expectations: list[Expectation], by: Column) -> DataFrame:
+    """Passed and failed counts of every rule per value of ``by``: (batch, rule, passed, failed).
+
+    One aggregation per group, then the rule columns are unpivoted into rows.
+    """
+    counts = df.groupBy(by.alias("batch")).agg(*_metrics(expectations))
+    pairs = ", ".join(f"'{e.name}', `{e.name}__passed`, `{e.name}__failed`" for e in expectations)
+    return counts.select(
+        F.col("batch").cast("bigint").alias("batch"),
+        F.expr(f"stack({len(expectations)}, {pairs}) AS (rule, passed, failed)"),
+    )
+
+
+def event_rows(spark: SparkSession, run: str, dataset: str, counts: list) -> DataFrame:
+    """Event rows (run, dataset, batch, rule, passed, failed) from collected rule counts."""
+    rows = [(run, dataset, c.batch, c.rule, int(c.passed), int(c.failed)) for c in counts]
     return spark.createDataFrame(rows, EVENT_SCHEMA)

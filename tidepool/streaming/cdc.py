@@ -31,6 +31,7 @@ class ChangeStream:
     root: str
     feed: cdc.ChangeFeed = cdc.BOOK_CHANGES
     fmt: str = "parquet"
+    files_per_batch: int | None = 1
 
     @property
     def state(self) -> str:
@@ -44,8 +45,10 @@ class ChangeStream:
         return remembered_schema(self.spark, f"{self.root}/_schemas/changes", self.landing, self.fmt)
 
     def run(self) -> None:
-        """Apply every landed file not yet applied, one micro-batch each run of new files."""
-        stream = file_stream(self.spark, self.landing, self.fmt, self.feed_schema())
+        """Apply every landed file not yet applied, ``files_per_batch`` files per micro-batch, oldest first."""
+        stream = file_stream(
+            self.spark, self.landing, self.fmt, self.feed_schema(), max_files_per_trigger=self.files_per_batch
+        )
         state, quarantine, feed = self.state, self.quarantine, self.feed
 
         def apply(batch: DataFrame, batch_id: int) -> None:

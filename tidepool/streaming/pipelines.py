@@ -27,10 +27,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.operators import quality
 from tidepool.plans import orders as steps
+from tidepool.sources.files import landing_number
 from tidepool.streaming.files import (
     drain,
     file_stream,
@@ -42,6 +44,7 @@ from tidepool.streaming.files import (
 
 ORDERS_DATASET = "orders_cleaned"
 ORDER_RULE = "valid_order_number"
+LANDING = "_landing"
 
 
 def run_available(df: DataFrame, checkpoint: str, sink: Callable) -> None:
@@ -55,13 +58,15 @@ class OrderPipeline:
     """Bronze, silver and gold tables for the order feed landing in ``landing``.
 
     ``customers`` returns the customer lookup; it is called for every micro-batch,
-    so the lookup is always read fresh.
+    so the lookup is always read fresh.  Bronze takes up to ``files_per_batch``
+    landed files per micro-batch, oldest first (all available ones by default).
     """
 
     spark: SparkSession
     landing: str
     root: str
     customers: Callable[[], DataFrame]
+    files_per_batch: int | None = None
 
     @property
     def bronze(self) -> str:
@@ -83,7 +88,10 @@ class OrderPipeline:
 
     def run_bronze(self) -> None:
         """Append newly landed files to bronze, stamped with arrival time and source file."""
-        stream = with_arrival(file_stream(self.spark, self.landing, "parquet", self.feed_schema()))
+        feed = file_stream(
+            self.spark, self.landing, "parquet", self.feed_schema(), max_files_per_trigger=self.files_per_batch
+        )
+        stream = with_arrival(feed)
         run_available(
             stream, self._checkpoint("bronze"), lambda w: w.format("parquet").option("path", self.bronze)
         )
@@ -142,9 +150,14 @@ class QualityPipeline:
     """Cleaned orders with the order-number rule, from the landed feed, plus an event table.
 
     ``action`` is ``drop`` (violating rows counted and dropped), ``warn`` (kept and
-    counted) or ``fail`` (a batch with a violation is rejected whole and the run
-    stops with ``ExpectationFailed``).  ``batch`` in the event table is the 1-based
-    number of the micro-batch; landing runs process one landing per micro-batch.
+    counted) or ``fail`` (the first landing with a violation is rejected whole, the
+    landings before it are kept, and the run stops with ``ExpectationFailed``).
+
+    Each micro-batch takes every file available (or ``files_per_batch``).  Rules are
+    counted per landing file, on the persisted batch, before any row is dropped;
+    the event table gets one row per landing and rule, where ``batch`` is the
+    landing number at the end of the file name.  A replayed micro-batch rewrites
+    the same event rows, so no landing is reported twice.
     """
 
     spark: SparkSession
@@ -153,6 +166,7 @@ class QualityPipeline:
     customers: Callable[[], DataFrame]
     action: str = quality.DROP
     run_id: str = ""
+    files_per_batch: int | None = None
 
     def __post_init__(self):
         if not self.run_id:
@@ -173,27 +187,32 @@ class QualityPipeline:
         return [quality.Expectation(ORDER_RULE, steps.valid_order_number(), self.action)]
 
     def run(self) -> None:
-        stream = file_stream(self.spark, self.landing, "parquet", self.feed_schema())
+        feed = file_stream(
+            self.spark, self.landing, "parquet", self.feed_schema(), max_files_per_trigger=self.files_per_batch
+        )
+        stream = feed.withColumn(LANDING, landing_number(F.col("_metadata.file_path")))
         target, events, rules, run_id, customers = self.target, self.events, self.rules(), self.run_id, self.customers
-        action = self.action
 
         def process(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
-            number = batch_id + 1
-            if action == quality.FAIL:
-                batch.persist()
-                try:
-                    metrics = quality.check_fail_rules(batch, rules, ORDERS_DATASET, number)
-                    written = write_batch(steps.enrich_cleaned(batch, customers()), target, batch_id)
-                finally:
-                    batch.unpersist()
-            else:
-                kept, observation = quality.observe_expectations(batch, rules)
-                written = write_batch(steps.enrich_cleaned(kept, customers()), target, batch_id)
-                metrics = observation.get if written else None
-            if written:
-                rows = quality.event_rows(spark, run_id, ORDERS_DATASET, number, rules, metrics)
-                rows.coalesce(1).write.mode("overwrite").parquet(f"{events}/batch_id={batch_id}")
+            batch.persist()
+            try:
+                counts = quality.rule_counts(batch, rules, F.col(LANDING)).orderBy("batch").collect()
+                failing = [c for c in counts if c.failed and any(e.name == c.rule and e.action == quality.FAIL for e in rules)]
+                first_bad = failing[0] if failing else None
+                accepted = batch if first_bad is None else batch.where(F.col(LANDING) < first_bad.batch)
+                for e in rules:
+                    if e.action == quality.DROP:
+                        accepted = accepted.where(e.holds())
+                written = write_batch(steps.enrich_cleaned(accepted.drop(LANDING), customers()), target, batch_id)
+                reported = [c for c in counts if first_bad is None or c.batch <= first_bad.batch]
+                if written:
+                    rows = quality.event_rows(spark, run_id, ORDERS_DATASET, reported)
+                    rows.coalesce(1).write.mode("overwrite").parquet(f"{events}/batch_id={batch_id}")
+            finally:
+                batch.unpersist()
+            if first_bad is not None:
+                raise quality.ExpectationFailed(ORDERS_DATASET, first_bad.rule, first_bad.batch, first_bad.failed)
 
         run_available(stream, f"{self.root}/_checkpoints/cleaned", lambda w: w.foreachBatch(process))
 
@@ -204,4 +223,3 @@ class QualityPipeline:
 
     def read_events(self) -> DataFrame:
         return read_batches(self.spark, self.events, quality.EVENT_SCHEMA)
-
