@@ -29,7 +29,7 @@ import json
 import math
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +75,14 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._commit_cache: list | None = None
+        self._expired_cache: set[int] | None = None
+
+    def refresh(self) -> VersionedTable:
+        """Forget cached metadata, to see commits made through another object."""
+        self._commit_cache = None
+        self._expired_cache = None
+        return self
 
     # Metadata -----------------------------------------------------------------
 
@@ -87,6 +95,11 @@ class VersionedTable:
         return f"{self.path}/_expired"
 
     def _commits(self) -> list:
+        if self._commit_cache is None:
+            self._commit_cache = self._read_commits()
+        return self._commit_cache
+
+    def _read_commits(self) -> list:
         try:
             rows = self.spark.read.schema(HISTORY_SCHEMA).parquet(self._history_path).collect()
         except Exception as err:  # a table without history does not exist yet
@@ -111,6 +124,11 @@ class VersionedTable:
         raise ValueError(f"table {self.path} has no version {version}")
 
     def _expired_versions(self) -> set[int]:
+        if self._expired_cache is None:
+            self._expired_cache = self._read_expired()
+        return self._expired_cache
+
+    def _read_expired(self) -> set[int]:
         try:
             rows = self.spark.read.schema(EXPIRED_SCHEMA).parquet(self._expired_path).collect()
         except Exception as err:
@@ -174,10 +192,12 @@ class VersionedTable:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         if previous is not None and previous.timestamp is not None and now < previous.timestamp:
             now = previous.timestamp
-        row = (version, now, operation, mode, num_rows, segments, schema.json(), json.dumps(parameters or {}))
-        self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(
+        values = (version, now, operation, mode, num_rows, segments, schema.json(), json.dumps(parameters or {}))
+        self.spark.createDataFrame([values], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._history_path
         )
+        if self._commit_cache is not None:
+            self._commit_cache = self._commit_cache + [Row(**dict(zip(HISTORY_SCHEMA.names, values)))]
 
     def commit(
         self,
@@ -303,6 +323,7 @@ class VersionedTable:
             self.spark.createDataFrame(rows, EXPIRED_SCHEMA).coalesce(1).write.mode("append").parquet(
                 self._expired_path
             )
+            self._expired_cache = already | set(expire)
         for segment in dropped:
             if segment in _SEGMENTS_WRITTEN_HERE and _remove_folder(self.spark, segment):
                 _SEGMENTS_WRITTEN_HERE.discard(segment)
