@@ -111,32 +111,33 @@ def customers_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _sorted_sets(pairs: DataFrame, value: str, name: str) -> DataFrame:
-    """Per customer_id, the sorted distinct non-null ``value``s.
-
-    Pairs are made distinct first: that shuffle spreads a big customer's values
-    over many tasks by (customer, value), and only distinct values reach the
-    final per-customer list.
-    """
-    distinct = pairs.where(F.col(value).isNotNull()).select("customer_id", value).distinct()
-    return distinct.groupBy("customer_id").agg(F.array_sort(F.collect_list(value)).alias(name))
-
-
 def customer_book_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per customer: the distinct orders and the distinct books over all their orders."""
+    """Per customer: the distinct orders and the distinct books over all their orders.
+
+    One scan of the orders: each order gives one (customer, 'order', order_id) row
+    and one (customer, 'book', book_id) row per line.  These rows are made distinct
+    first.  That shuffle is keyed by (customer, kind, value), so a big customer's
+    values spread over many tasks and only distinct values reach the final
+    per-customer lists.  Null values keep every customer in the result and are
+    skipped by ``collect_list``.
+    """
     feed = read_table(spark, data_dir, "book_orders")
-    groups = feed.select("customer_id").distinct()
-    orders_set = _sorted_sets(feed, "order_id", "orders_set").withColumnRenamed("customer_id", "o_customer")
-    books_set = _sorted_sets(order_lines(feed), "book_id", "books_set").withColumnRenamed("customer_id", "b_customer")
-    empty = F.array().cast("array<string>")
-    return (
-        groups.join(orders_set, F.col("customer_id").eqNullSafe(F.col("o_customer")), "left")
-        .join(books_set, F.col("customer_id").eqNullSafe(F.col("b_customer")), "left")
-        .select(
-            "customer_id",
-            F.coalesce("orders_set", empty).alias("orders_set"),
-            F.coalesce("books_set", empty).alias("books_set"),
-        )
+    tagged = feed.select(
+        "customer_id",
+        F.explode(
+            F.array_union(
+                F.array(F.struct(F.lit("order").alias("kind"), F.col("order_id").alias("value"))),
+                F.coalesce(
+                    F.transform("books", lambda line: F.struct(F.lit("book").alias("kind"), line["book_id"].alias("value"))),
+                    F.array().cast("array<struct<kind:string,value:string>>"),
+                ),
+            )
+        ).alias("item"),
+    ).select("customer_id", "item.kind", "item.value")
+    distinct = tagged.distinct()
+    return distinct.groupBy("customer_id").agg(
+        F.array_sort(F.collect_list(F.when(F.col("kind") == "order", F.col("value")))).alias("orders_set"),
+        F.array_sort(F.collect_list(F.when(F.col("kind") == "book", F.col("value")))).alias("books_set"),
     )
 
 
