@@ -49,3 +49,18 @@ def rows_per_source_file(spark: SparkSession, path: str, fmt: str = "parquet") -
 def csv_raw(spark: SparkSession, path: str) -> DataFrame:
     """CSV read with no options: a header stays a data row and only commas split fields."""
     return spark.read.csv(path)
+
+
+def csv_view(spark: SparkSession, name: str, path: str, schema: str, sep: str = ";", header: bool = True) -> DataFrame:
+    """A session view with declared columns over delimited files (a file, glob or folder)."""
+    spark.read.csv(path, schema=schema, sep=sep, header=header).createOrReplaceTempView(name)
+    return spark.table(name)
+
+
+#: Options that write delimited values exactly: no trimming of spaces.
+EXACT_CSV = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def append_delimited(df: DataFrame, folder: str, sep: str = ";", header: bool = True) -> None:
+    """Append ``df`` to ``folder`` as delimited files with a header line, keeping values exact."""
+    df.write.mode("append").options(**EXACT_CSV).csv(folder, sep=sep, header=header)
