@@ -130,3 +130,34 @@ def test_permutations_of_ties_agree(spark):
         df = spark.createDataFrame(list(perm), "k string, s string, ts timestamp, p string")
         results.add(tuple(cdc.apply_all(df, feed).collect()))
     assert results == {()}
+
+
+def test_change_feed_fold_is_order_free_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    feed = cdc.ChangeFeed(key="k", sequence="ts", status="s", payload=["p"])
+    change = st.tuples(
+        st.sampled_from(["a", "b", None]),
+        st.sampled_from(["INSERT", "UPDATE", "DELETE", "delete", None]),
+        st.integers(min_value=0, max_value=3),
+        st.sampled_from(["x", "y", None]),
+    )
+
+    @settings(max_examples=12, deadline=None)
+    @given(st.lists(change, min_size=1, max_size=8), st.randoms())
+    def check(rows, rnd):
+        shuffled = list(rows)
+        rnd.shuffle(shuffled)
+        schema = "k string, s string, ts int, p string"
+        whole = cdc.apply_all(spark.createDataFrame(rows, schema), feed)
+        cut = max(1, len(shuffled) // 2)
+        state = None
+        for part in (shuffled[:cut], shuffled[cut:], shuffled[:cut]):
+            valid, _ = cdc.split_valid(spark.createDataFrame(part, schema), feed)
+            state = cdc.apply_changes(state, valid, feed)
+        assert sorted(map(tuple, whole.collect()), key=str) == sorted(
+            map(tuple, cdc.current_rows(state, feed).collect()), key=str
+        )
+
+    check()
