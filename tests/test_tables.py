@@ -101,3 +101,22 @@ def test_history_times_do_not_decrease(employees):
     employees.delete("id > 4")
     stamps = [r.timestamp for r in employees.history().orderBy("version").collect()]
     assert stamps == sorted(stamps) and all(isinstance(s, dt.datetime) for s in stamps)
+
+
+def test_update_rewrites_only_files_with_matching_rows(spark, scratch):
+    df = spark.range(0, 800).repartition(8, "id").withColumn("v", F.lit(0))
+    table = VersionedTable.create(spark, f"{scratch}/cow", df)
+    target_file = table.read().where("id = 5").select(F.col("_metadata.file_path")).first()[0]
+    before = {r.path for r in table.files().collect()}
+    table.update(F.col("id") == 5, {"v": F.lit(1)})
+    after = {r.path for r in table.files().collect()}
+    assert len(before - after) == 1 and len(after - before) == 1
+    assert target_file.rsplit("/", 1)[1] in {p.rsplit("/", 1)[1] for p in before - after}
+    rows = {r.id: r.v for r in table.read().collect()}
+    assert len(rows) == 800 and rows[5] == 1 and sum(rows.values()) == 1
+    assert table.history().orderBy("version").collect()[-1].num_rows == 800
+    table.delete(F.col("id") >= 790)
+    assert table.read().count() == 790 and table.detail().first().num_rows == 790
+    table.update(F.col("id") < 0, {"v": F.lit(9)})  # matches nothing: nothing is rewritten
+    assert {r.path for r in table.files().collect()} == {r.path for r in table.refresh().files().collect()}
+    assert table.read().count() == 790

@@ -13,8 +13,11 @@ delete, merge) are computed from the current version by the pure functions of
 ``tidepool.operators.changes`` and written as a new segment, so a job never
 overwrites files it is reading.
 
-Limits: one writer at a time, no isolation between concurrent writers; an update
-or delete rewrites the whole table.
+An update or delete rewrites only the data files that hold a matching row
+(copy-on-write at file level); a restore copies nothing and lists the earlier
+version's files again.
+
+Limits: one writer at a time, no isolation between concurrent writers.
 
 Expiry (``vacuum``) marks versions as expired so reading them fails, and removes
 the segment folders that this process itself wrote in this run.  Older segments
@@ -28,6 +31,7 @@ import datetime as dt
 import json
 import math
 import uuid
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -246,19 +250,68 @@ class VersionedTable:
         return table
 
     def update(self, condition, assignments: dict) -> int:
-        return self.commit(changes.update_where(self.read(), condition, assignments), "UPDATE",
-                           parameters={"predicate": str(condition)})
+        """Set columns on matching rows; only files holding a matching row are rewritten."""
+        return self._rewrite_matching(
+            condition,
+            lambda rows: changes.update_where(rows, condition, assignments),
+            "UPDATE",
+        )
 
     def delete(self, condition) -> int:
-        return self.commit(changes.delete_where(self.read(), condition), "DELETE",
-                           parameters={"predicate": str(condition)})
+        """Remove matching rows; only files holding a matching row are rewritten."""
+        return self._rewrite_matching(condition, lambda rows: changes.delete_where(rows, condition), "DELETE")
 
     def delete_all(self) -> int:
         return self.commit(changes.delete_all(self.read()), "DELETE", parameters={"predicate": "true"})
 
     def restore(self, version: int) -> int:
-        """Make an earlier version current by writing its rows as the next version."""
-        return self.commit(self.read(version), "RESTORE", parameters={"version": version})
+        """Make an earlier version current.  No data is copied: the new version lists
+        the earlier version's files."""
+        row = self._commit_row(version)
+        if version in self._expired_versions():
+            raise VersionExpiredError(f"version {version} of {self.path} was expired")
+        previous = self._commits()[-1]
+        schema = T.StructType.fromJson(json.loads(row.schema))
+        self._append_history(previous.version + 1, "RESTORE", "overwrite", row.num_rows, list(row.segments),
+                             schema, {"version": version}, previous)
+        return previous.version + 1
+
+    def _rewrite_matching(self, condition, transform, operation: str) -> int:
+        """Copy-on-write at file level.
+
+        One scan of the predicate's columns finds the data files holding a matching
+        row.  Only those files are read, changed by ``transform`` and written as a new
+        segment; every other file stays part of the new version as it is.
+        """
+        previous = self._commits()[-1]
+        schema = T.StructType.fromJson(json.loads(previous.schema))
+        current = self.read()
+        cond = F.expr(condition) if isinstance(condition, str) else condition
+        hits = current.where(F.coalesce(cond, F.lit(False))).select(F.col("_metadata.file_path").alias("f"))
+        touched = sorted({r.f for r in hits.distinct().collect()})
+        version = previous.version + 1
+        parameters = {"predicate": str(condition), "files_rewritten": len(touched)}
+        if not touched:
+            self._append_history(version, operation, "overwrite", previous.num_rows, list(previous.segments),
+                                 schema, parameters, previous)
+            return version
+        touched_keys = {_path_key(f) for f in touched}
+        touched_dirs = {k.rsplit("/", 1)[0] for k in touched_keys}
+        entries = []
+        for entry in previous.segments:
+            key = _path_key(entry)
+            if key in touched_keys:
+                continue
+            if key in touched_dirs:
+                entries.extend(f for f in _data_files(self.spark, entry) if _path_key(f) not in touched_keys)
+            else:
+                entries.append(entry)
+        read_counter = Observation(f"rows_in_{uuid.uuid4().hex[:8]}")
+        source = self.spark.read.schema(schema).parquet(*touched).observe(read_counter, F.count(F.lit(1)).alias("n"))
+        segment, written = self._write_segment(transform(source).select(*schema.names), version)
+        rows = previous.num_rows - int(read_counter.get["n"]) + written
+        self._append_history(version, operation, "overwrite", rows, entries + [segment], schema, parameters, previous)
+        return version
 
     # Maintenance ---------------------------------------------------------------
 
@@ -312,24 +365,34 @@ class VersionedTable:
         for older, newer in zip(commits, commits[1:]):
             if older.version not in already and newer.timestamp <= cutoff:
                 expire.append(older.version)
-        kept_segments = set()
+        kept_keys = set()
         for row in commits:
             if row.version not in already and row.version not in expire:
-                kept_segments.update(row.segments)
-        dropped = sorted({s for row in commits if row.version in expire for s in row.segments} - kept_segments)
-        removed, left = [], []
+                kept_keys.update(_path_key(e) for e in row.segments)
         if expire:
             rows = [(v, now) for v in expire]
             self.spark.createDataFrame(rows, EXPIRED_SCHEMA).coalesce(1).write.mode("append").parquet(
                 self._expired_path
             )
             self._expired_cache = already | set(expire)
-        for segment in dropped:
-            if segment in _SEGMENTS_WRITTEN_HERE and _remove_folder(self.spark, segment):
-                _SEGMENTS_WRITTEN_HERE.discard(segment)
-                removed.append(segment)
+        candidates = sorted({e for row in commits if row.version in expire for e in row.segments})
+        removed, left = [], []
+        for entry in candidates:
+            key = _path_key(entry)
+            if key in kept_keys:
+                continue
+            written_here = any(_path_key(seg) in (key, key.rsplit("/", 1)[0]) for seg in _SEGMENTS_WRITTEN_HERE)
+            inside = [k for k in kept_keys if k.startswith(key + "/")]
+            if inside:
+                # a folder partly reused by a kept version: only its unreferenced files go
+                targets = [f for f in _data_files(self.spark, entry) if _path_key(f) not in kept_keys]
             else:
-                left.append(segment)
+                targets = [entry]
+            for target in targets:
+                if written_here and _remove_path(self.spark, target):
+                    removed.append(target)
+                else:
+                    left.append(target)
         return {"expired_versions": expire, "removed_segments": removed, "left_segments": left}
 
     def readable(self, version: int) -> bool:
@@ -341,8 +404,22 @@ class VersionedTable:
             return False
 
 
-def _remove_folder(spark: SparkSession, folder: str) -> bool:
-    """Delete a segment folder this process wrote, through the Hadoop file system API."""
+def _path_key(path: str) -> str:
+    """A path without scheme and authority, decoded, for comparing file locations."""
+    return unquote(urlparse(path).path).rstrip("/")
+
+
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The Parquet data files directly inside ``folder``."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath() for s in fs.listStatus(hadoop_path)]
+    return [p.toString() for p in names if p.getName().endswith(".parquet") and not p.getName().startswith(("_", "."))]
+
+
+def _remove_path(spark: SparkSession, folder: str) -> bool:
+    """Delete a segment folder or data file this process wrote, through the Hadoop file system API."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
