@@ -102,9 +102,10 @@ def test_quality_warn_and_drop_count_per_batch(spark, scratch, customers):
         assert [(e.passed, e.failed) for e in job.read_events().collect()] == [(1, 1)]
 
 
-def test_change_stream_out_of_order_with_tombstones(spark, scratch):
+@pytest.mark.parametrize("compact_every", [2, 10])
+def test_change_stream_out_of_order_with_tombstones(spark, scratch, compact_every):
     schema = "book_id string, title string, author string, category string, price double, row_status string, row_time timestamp"
-    stream = ChangeStream(spark, f"{scratch}/landing", f"{scratch}/root")
+    stream = ChangeStream(spark, f"{scratch}/landing", f"{scratch}/root", compact_every=compact_every)
     first = spark.createDataFrame([("b1", "New", "A", "F", 1.0, "INSERT", None)], schema).withColumn(
         "row_time", F.to_timestamp(F.lit("2026-01-01 00:00:00"))
     )

@@ -1,13 +1,16 @@
 """Applying a change feed incrementally, one micro-batch at a time.
 
-The state after batch ``n`` is written to ``state/batch_id=n`` from the state after
-batch ``n - 1`` and the batch's valid changes (``tidepool.operators.cdc``).  A
-replayed batch recomputes and overwrites its own state folder, so replays change
-nothing.  Rows without key or sequence go to a quarantine table.  Readers take
-the newest committed state and hide tombstones.
-
-Limit: each batch rewrites the whole state.  That suits a catalog-sized state;
-a state far larger than its batches would be split by key buckets.
+The state is kept as a log:
+
+- ``deltas/batch_id=n``: the winning change per key of micro-batch ``n`` alone
+  (tombstones included), so a batch writes work in proportion to its own size.
+- ``base/batch_id=n``: every ``compact_every`` batches, the fold of the previous
+  base and the deltas since, so readers never fold a long tail of deltas.
+
+Readers fold the newest base with the later deltas, which is correct because the
+fold (``tidepool.operators.cdc``) gives the same winner whatever the order.  A
+replayed batch recomputes and overwrites its own delta (and base), so replays
+change nothing.  Rows without key or sequence go to a quarantine table.
 """
 
 from __future__ import annotations
@@ -32,10 +35,15 @@ class ChangeStream:
     feed: cdc.ChangeFeed = cdc.BOOK_CHANGES
     fmt: str = "parquet"
     files_per_batch: int | None = 1
+    compact_every: int = 10
 
     @property
-    def state(self) -> str:
-        return f"{self.root}/state"
+    def deltas(self) -> str:
+        return f"{self.root}/deltas"
+
+    @property
+    def bases(self) -> str:
+        return f"{self.root}/base"
 
     @property
     def quarantine(self) -> str:
@@ -49,24 +57,42 @@ class ChangeStream:
         stream = file_stream(
             self.spark, self.landing, self.fmt, self.feed_schema(), max_files_per_trigger=self.files_per_batch
         )
-        state, quarantine, feed = self.state, self.quarantine, self.feed
+        deltas, quarantine, feed, every = self.deltas, self.quarantine, self.feed, self.compact_every
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            spark = batch.sparkSession
             valid, rejected = cdc.split_valid(batch, feed)
             write_batch(rejected, quarantine, batch_id, skip_if_committed=False)
-            earlier = [b for b in committed_batches(spark, state) if b < batch_id]
-            prior = spark.read.parquet(f"{state}/batch_id={earlier[-1]}") if earlier else None
-            write_batch(cdc.apply_changes(prior, valid, feed), state, batch_id, skip_if_committed=False)
+            write_batch(cdc.fold(cdc.as_state_rows(valid, feed), feed), deltas, batch_id, skip_if_committed=False)
+            if (batch_id + 1) % every == 0:
+                self.compact(upto=batch_id)
 
         run_available(stream, f"{self.root}/_checkpoints/changes", lambda w: w.foreachBatch(apply))
 
+    def _parts(self, upto: int | None = None) -> list[str]:
+        """The newest base and the deltas after it, up to batch ``upto``."""
+        bases = [b for b in committed_batches(self.spark, self.bases) if upto is None or b <= upto]
+        start = bases[-1] if bases else -1
+        parts = [f"{self.bases}/batch_id={start}"] if bases else []
+        for d in committed_batches(self.spark, self.deltas):
+            if d > start and (upto is None or d <= upto):
+                parts.append(f"{self.deltas}/batch_id={d}")
+        return parts
+
+    def compact(self, upto: int | None = None) -> None:
+        """Fold the newest base and the later deltas into a new base."""
+        parts = self._parts(upto)
+        if not parts:
+            return
+        last = upto if upto is not None else max(committed_batches(self.spark, self.deltas))
+        state = cdc.fold(self.spark.read.parquet(*parts), self.feed)
+        write_batch(state, self.bases, last, skip_if_committed=False)
+
     def read_state(self) -> DataFrame:
-        """The newest committed state, tombstones included."""
-        batches = committed_batches(self.spark, self.state)
-        if not batches:
-            raise FileNotFoundError(f"no state under {self.state}")
-        return self.spark.read.parquet(f"{self.state}/batch_id={batches[-1]}")
+        """The folded state, tombstones included."""
+        parts = self._parts()
+        if not parts:
+            raise FileNotFoundError(f"no state under {self.root}")
+        return cdc.fold(self.spark.read.parquet(*parts), self.feed)
 
     def read_current(self) -> DataFrame:
         """The live rows: tombstones hidden, control columns dropped."""
