@@ -147,6 +147,6 @@ def test_author_counts_resume_with_another_trigger(spark, scratch):
     aggregates.run_author_counts(spark, table, out, checkpoint, {"availableNow": True})
     spark.createDataFrame([("b4", "Bo"), (None, "Bo"), ("b5", "Ann")], "book_id string, author string").write.insertInto(table)
     aggregates.run_author_counts(spark, table, out, checkpoint, {"once": True})
-    got = {r.author: r.total_books for r in spark.read.parquet(out).collect()}
+    got = {r.author: r.total_books for r in aggregates.read_snapshot(spark, out).collect()}
     assert got == {"Ann": 3, None: 1, "Bo": 1}
     spark.sql(f"DROP TABLE {table}")

@@ -1,7 +1,8 @@
 """Running aggregates over a streamed table, kept as a complete output table.
 
 Spark's Parquet sink only appends, so complete mode goes through ``foreachBatch``:
-each trigger replaces the output folder with the full aggregate.  The aggregation
+each trigger writes the full aggregate as a new snapshot of the output table, and
+readers (``read_snapshot``) take the newest one.  The aggregation
 state lives in the checkpoint, so a restart, even with another trigger, resumes
 the counts instead of recounting.
 """
@@ -11,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.streaming.files import drain
+from tidepool.streaming.files import drain, read_snapshot, replace_snapshot
+
+__all__ = ["author_counts", "read_snapshot", "run_author_counts", "run_author_counts_interval"]
 
 
 def author_counts(books: DataFrame) -> DataFrame:
@@ -23,7 +26,7 @@ def start_complete_table(aggregate: DataFrame, output: str, checkpoint: str, tri
     """Start a complete-mode query that replaces ``output`` with the aggregate each trigger."""
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        replace_snapshot(batch, output, batch_id)
 
     return (
         aggregate.writeStream.outputMode("complete")

@@ -123,3 +123,34 @@ def read_batches(spark: SparkSession, table_path: str, schema: T.StructType | No
             raise FileNotFoundError(f"no committed batches under {table_path}")
         return spark.createDataFrame([], schema)
     return reader.parquet(*[f"{table_path}/batch_id={b}" for b in batches]).drop("batch_id")
+
+
+# Snapshot folders written by this process; only these are removed when superseded.
+_SNAPSHOTS_WRITTEN_HERE: set[str] = set()
+
+
+def replace_snapshot(df: DataFrame, table_path: str, batch_id: int) -> None:
+    """Replace a complete-mode table atomically for readers.
+
+    The new contents go to ``batch_id=N``; readers take the newest committed
+    folder, so they never see a half-written table.  Older snapshots that this
+    process wrote are then removed.
+    """
+    spark = df.sparkSession
+    folder = f"{table_path}/batch_id={batch_id}"
+    df.write.mode("overwrite").parquet(folder)
+    _SNAPSHOTS_WRITTEN_HERE.add(folder)
+    for older in committed_batches(spark, table_path):
+        old_folder = f"{table_path}/batch_id={older}"
+        if older < batch_id and old_folder in _SNAPSHOTS_WRITTEN_HERE:
+            fs, p = _fs(spark, old_folder)
+            fs.delete(p, True)
+            _SNAPSHOTS_WRITTEN_HERE.discard(old_folder)
+
+
+def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest committed snapshot of a complete-mode table."""
+    batches = committed_batches(spark, table_path)
+    if not batches:
+        raise FileNotFoundError(f"no snapshot under {table_path}")
+    return spark.read.parquet(f"{table_path}/batch_id={batches[-1]}")

@@ -37,7 +37,9 @@ from tidepool.streaming.files import (
     drain,
     file_stream,
     read_batches,
+    read_snapshot,
     remembered_schema,
+    replace_snapshot,
     with_arrival,
     write_batch,
 )
@@ -130,13 +132,13 @@ class OrderPipeline:
         gold = self.gold
 
         def replace(batch: DataFrame, batch_id: int) -> None:
-            batch.select(*steps.GOLD_COLUMNS).write.mode("overwrite").parquet(gold)
+            replace_snapshot(batch.select(*steps.GOLD_COLUMNS), gold, batch_id)
 
         aggregate = steps.daily_customer_books(stream)
         run_available(aggregate, self._checkpoint("gold"), lambda w: w.outputMode("complete").foreachBatch(replace))
 
     def read_gold(self) -> DataFrame:
-        return self.spark.read.parquet(self.gold)
+        return read_snapshot(self.spark, self.gold)
 
     def run_all(self) -> None:
         """Bronze, silver and gold in turn, each draining what is available."""
