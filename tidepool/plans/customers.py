@@ -125,7 +125,7 @@ def customer_book_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = feed.select(
         "customer_id",
         F.explode(
-            F.array_union(
+            F.concat(
                 F.array(F.struct(F.lit("order").alias("kind"), F.col("order_id").alias("value"))),
                 F.coalesce(
                     F.transform("books", lambda line: F.struct(F.lit("book").alias("kind"), line["book_id"].alias("value"))),
@@ -136,8 +136,8 @@ def customer_book_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("customer_id", "item.kind", "item.value")
     distinct = tagged.distinct()
     return distinct.groupBy("customer_id").agg(
-        F.array_sort(F.collect_list(F.when(F.col("kind") == "order", F.col("value")))).alias("orders_set"),
-        F.array_sort(F.collect_list(F.when(F.col("kind") == "book", F.col("value")))).alias("books_set"),
+        F.sort_array(F.collect_list(F.when(F.col("kind") == "order", F.col("value")))).alias("orders_set"),
+        F.sort_array(F.collect_list(F.when(F.col("kind") == "book", F.col("value")))).alias("books_set"),
     )
 
 
@@ -145,7 +145,7 @@ def customer_multi_copy_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer with lines: books bought in two or more copies on a line (a filtered aggregate)."""
     lines = order_lines(read_table(spark, data_dir, "book_orders"))
     filtered = F.expr("collect_set(book_id) FILTER (WHERE quantity >= 2)")
-    return lines.groupBy("customer_id").agg(F.array_sort(filtered).alias("multi_copy_books"))
+    return lines.groupBy("customer_id").agg(F.sort_array(filtered).alias("multi_copy_books"))
 
 
 # Reference SQL (DuckDB) for the tests.
