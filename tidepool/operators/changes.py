@@ -8,8 +8,8 @@ Rules shared by all of them:
 
 - A predicate that is null leaves the row alone (update) or keeps it (delete).
 - Assignments all see the old row and are cast to the column's type.
-- Merge keys match only when equal and non-null; matches are detected with
-  presence flags from a full outer join, never by testing a key for null.
+- Merge keys match only when equal and non-null; matches are detected with a
+  presence flag from the join, never by testing a key for null.
 """
 
 from __future__ import annotations
@@ -68,19 +68,23 @@ def merge(
     Rules are functions of ``(t, s)`` where ``t(name)`` and ``s(name)`` give the
     target's and source's column.  When matched and ``matched_condition`` holds,
     ``matched_set`` assigns columns; when the source row has no match and
-    ``insert_condition`` holds (or is absent), the source row is inserted with all
-    target columns.  Each source row may match at most one target row and each
-    target row at most one source row; reduce the source per key first.
+    ``insert_condition`` (a rule on the source row only) holds or is absent, the source row is inserted with all
+    target columns.  Each target row may match at most one source row; reduce the
+    source per key first.
+
+    Target rows go through a left join to the source, and inserts are the source
+    rows of a left anti join to the target's keys.  Neither step shuffles more of
+    the target than its join keys needs, and Spark can broadcast a small source;
+    a full outer join would shuffle every target row.
     """
     t_cols = {c: f"__t_{c}" for c in target.columns}
     s_cols = {c: f"__s_{c}" for c in source.columns}
-    t = target.select(*[F.col(c).alias(a) for c, a in t_cols.items()], F.lit(True).alias("__t"))
+    t = target.select(*[F.col(c).alias(a) for c, a in t_cols.items()])
     s = source.select(*[F.col(c).alias(a) for c, a in s_cols.items()], F.lit(True).alias("__s"))
     cond = None
     for k in keys:
         part = F.col(t_cols[k]) == F.col(s_cols[k])
         cond = part if cond is None else cond & part
-    joined = t.join(s, cond, "full_outer")
 
     def tcol(name: str) -> Column:
         return F.col(t_cols[name])
@@ -88,25 +92,26 @@ def merge(
     def scol(name: str) -> Column:
         return F.col(s_cols[name])
 
-    has_t = F.col("__t").isNotNull()
-    has_s = F.col("__s").isNotNull()
-    matched = has_t & has_s
+    types = dict(target.dtypes)
+    matched = F.col("__s").isNotNull()
     if matched_condition is not None:
         matched = matched & F.coalesce(matched_condition(tcol, scol), F.lit(False))
-    insert_rule = (~has_t) & has_s
-    if insert_condition is not None:
-        insert_rule = insert_rule & F.coalesce(insert_condition(tcol, scol), F.lit(False))
-    types = dict(target.dtypes)
     out = []
     for name in target.columns:
         value = tcol(name)
         if matched_set and name in matched_set:
             value = F.when(matched, matched_set[name](tcol, scol).cast(types[name])).otherwise(value)
-        if insert and name in s_cols:
-            value = F.when(insert_rule, scol(name).cast(types[name])).otherwise(value)
         out.append(value.alias(name))
-    keep = has_t | (insert_rule if insert else F.lit(False))
-    return joined.where(keep).select(*out)
+    updated = t.join(s, cond, "left").select(*out)
+    if not insert:
+        return updated
+    new_rows = s.join(t.select(*[t_cols[k] for k in keys]), cond, "left_anti")
+    if insert_condition is not None:
+        new_rows = new_rows.where(F.coalesce(insert_condition(tcol, scol), F.lit(False)))
+    inserted = new_rows.select(
+        *[(scol(c).cast(types[c]) if c in s_cols else F.lit(None).cast(types[c])).alias(c) for c in target.columns]
+    )
+    return updated.unionByName(inserted)
 
 
 def merge_insert_only(
