@@ -44,7 +44,12 @@ def silver_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     Inner join on customer_id (null never matches); quantity > 0 drops null quantities.
     """
-    lookup = customer_lookup(customers).drop("country")
+    return silver_from_lookup(orders, customer_lookup(customers))
+
+
+def silver_from_lookup(orders: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``silver_orders`` with the customer lookup already parsed."""
+    lookup = lookup.drop("country")
     return (
         orders.where(F.col("quantity") > 0)
         .join(lookup, "customer_id", "inner")
@@ -70,7 +75,11 @@ def enrich_cleaned(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     No row is dropped here; quality rules decide that before or after.
     """
-    lookup = customer_lookup(customers)
+    return enrich_from_lookup(orders, customer_lookup(customers))
+
+
+def enrich_from_lookup(orders: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``enrich_cleaned`` with the customer lookup already parsed."""
     return orders.join(lookup, "customer_id", "left").select(
         "order_id",
         "quantity",

@@ -59,8 +59,9 @@ def run_available(df: DataFrame, checkpoint: str, sink: Callable) -> None:
 class OrderPipeline:
     """Bronze, silver and gold tables for the order feed landing in ``landing``.
 
-    ``customers`` returns the customer lookup; it is called for every micro-batch,
-    so the lookup is always read fresh.  Bronze takes up to ``files_per_batch``
+    ``customers`` returns the customer table.  Each run reads and parses it once
+    (JSON profiles to names and country), keeps the parsed lookup persisted for the
+    run's micro-batches, and releases it when the run ends.  Bronze takes up to ``files_per_batch``
     landed files per micro-batch, oldest first (all available ones by default).
     """
 
@@ -110,12 +111,16 @@ class OrderPipeline:
     def run_silver(self) -> None:
         """Enrich new bronze rows and append them to silver, one folder per micro-batch."""
         stream = self.spark.readStream.schema(self.bronze_schema()).parquet(self.bronze)
-        silver, customers = self.silver, self.customers
+        silver = self.silver
+        lookup = steps.customer_lookup(self.customers()).persist()
+        try:
 
-        def enrich(batch: DataFrame, batch_id: int) -> None:
-            write_batch(steps.silver_orders(batch, customers()), silver, batch_id)
+            def enrich(batch: DataFrame, batch_id: int) -> None:
+                write_batch(steps.silver_from_lookup(batch, lookup), silver, batch_id)
 
-        run_available(stream, self._checkpoint("silver"), lambda w: w.foreachBatch(enrich))
+            run_available(stream, self._checkpoint("silver"), lambda w: w.foreachBatch(enrich))
+        finally:
+            lookup.unpersist()
 
     def silver_schema(self) -> T.StructType:
         sample = self.spark.createDataFrame([], self.feed_schema())
@@ -155,7 +160,9 @@ class QualityPipeline:
     counted) or ``fail`` (the first landing with a violation is rejected whole, the
     landings before it are kept, and the run stops with ``ExpectationFailed``).
 
-    Each micro-batch takes every file available (or ``files_per_batch``).  Rules are
+    The customer lookup is read and parsed once per run, so every run sees the
+    current customers.  Each micro-batch takes every file available (or
+    ``files_per_batch``).  Rules are
     counted per landing file, on the persisted batch, before any row is dropped;
     the event table gets one row per landing and rule, where ``batch`` is the
     landing number at the end of the file name.  A replayed micro-batch rewrites
@@ -193,7 +200,8 @@ class QualityPipeline:
             self.spark, self.landing, "parquet", self.feed_schema(), max_files_per_trigger=self.files_per_batch
         )
         stream = feed.withColumn(LANDING, landing_number(F.col("_metadata.file_path")))
-        target, events, rules, run_id, customers = self.target, self.events, self.rules(), self.run_id, self.customers
+        target, events, rules, run_id = self.target, self.events, self.rules(), self.run_id
+        lookup = steps.customer_lookup(self.customers()).persist()
 
         def process(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
@@ -206,7 +214,7 @@ class QualityPipeline:
                 for e in rules:
                     if e.action == quality.DROP:
                         accepted = accepted.where(e.holds())
-                written = write_batch(steps.enrich_cleaned(accepted.drop(LANDING), customers()), target, batch_id)
+                written = write_batch(steps.enrich_from_lookup(accepted.drop(LANDING), lookup), target, batch_id)
                 reported = [c for c in counts if first_bad is None or c.batch <= first_bad.batch]
                 if written:
                     rows = quality.event_rows(spark, run_id, ORDERS_DATASET, reported)
@@ -216,7 +224,10 @@ class QualityPipeline:
             if first_bad is not None:
                 raise quality.ExpectationFailed(ORDERS_DATASET, first_bad.rule, first_bad.batch, first_bad.failed)
 
-        run_available(stream, f"{self.root}/_checkpoints/cleaned", lambda w: w.foreachBatch(process))
+        try:
+            run_available(stream, f"{self.root}/_checkpoints/cleaned", lambda w: w.foreachBatch(process))
+        finally:
+            lookup.unpersist()
 
     def read_target(self) -> DataFrame:
         sample = self.spark.createDataFrame([], self.feed_schema())
