@@ -111,6 +111,10 @@ def customers_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def _book_item(line):
+    return F.struct(F.lit("book").alias("kind"), line["book_id"].alias("value"))
+
+
 def customer_book_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: the distinct orders and the distinct books over all their orders.
 
@@ -128,7 +132,7 @@ def customer_book_sets(spark: SparkSession, data_dir: str) -> DataFrame:
             F.concat(
                 F.array(F.struct(F.lit("order").alias("kind"), F.col("order_id").alias("value"))),
                 F.coalesce(
-                    F.transform("books", lambda line: F.struct(F.lit("book").alias("kind"), line["book_id"].alias("value"))),
+                    F.transform("books", _book_item),
                     F.array().cast("array<struct<kind:string,value:string>>"),
                 ),
             )

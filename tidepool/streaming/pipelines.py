@@ -208,7 +208,8 @@ class QualityPipeline:
             batch.persist()
             try:
                 counts = quality.rule_counts(batch, rules, F.col(LANDING)).orderBy("batch").collect()
-                failing = [c for c in counts if c.failed and any(e.name == c.rule and e.action == quality.FAIL for e in rules)]
+                fail_rules = {e.name for e in rules if e.action == quality.FAIL}
+                failing = [c for c in counts if c.failed and c.rule in fail_rules]
                 first_bad = failing[0] if failing else None
                 accepted = batch if first_bad is None else batch.where(F.col(LANDING) < first_bad.batch)
                 for e in rules:
