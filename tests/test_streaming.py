@@ -150,3 +150,11 @@ def test_author_counts_resume_with_another_trigger(spark, scratch):
     got = {r.author: r.total_books for r in aggregates.read_snapshot(spark, out).collect()}
     assert got == {"Ann": 3, None: 1, "Bo": 1}
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_sorting_an_unaggregated_stream_is_refused(spark, scratch):
+    folder = f"{scratch}/in"
+    land(spark.createDataFrame([("b1", "Ann")], "book_id string, author string"), folder, "books-01.parquet")
+    stream = spark.readStream.schema("book_id string, author string").parquet(folder).orderBy("author")
+    with pytest.raises(Exception, match="(?i)sort"):
+        stream.writeStream.format("noop").option("checkpointLocation", f"{scratch}/cp").start()

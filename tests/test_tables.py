@@ -120,3 +120,14 @@ def test_update_rewrites_only_files_with_matching_rows(spark, scratch):
     table.update(F.col("id") < 0, {"v": F.lit(9)})  # matches nothing: nothing is rewritten
     assert {r.path for r in table.files().collect()} == {r.path for r in table.refresh().files().collect()}
     assert table.read().count() == 790
+
+
+def test_dropped_managed_table_loses_files_and_cannot_be_read(spark, scratch):
+    from tidepool.tables import catalog
+
+    df = spark.createDataFrame([(1, "a")], "id int, v string")
+    outcome = catalog.managed_and_external_copies(spark, df, f"{scratch}/schema", f"{scratch}/external")
+    assert not outcome["managed_files_left"] and outcome["external_files_left"]
+    assert spark.read.parquet(f"{scratch}/external").count() == 1
+    with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
+        spark.table(outcome["managed_table"]).count()
