@@ -104,12 +104,11 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int, skip_if_committed
 
 
 def committed_batches(spark: SparkSession, table_path: str) -> list[int]:
-    """Batch numbers of the committed ``batch_id=N`` folders of a table."""
-    out = []
-    for name in list_names(spark, table_path):
-        if name.startswith("batch_id=") and path_exists(spark, f"{table_path}/{name}/_SUCCESS"):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    """Batch numbers of the committed ``batch_id=N`` folders of a table (one glob listing)."""
+    jvm = spark.sparkContext._jvm
+    fs, _ = _fs(spark, table_path)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table_path}/batch_id=*/_SUCCESS")) or []
+    return sorted(int(status.getPath().getParent().getName().split("=", 1)[1]) for status in found)
 
 
 def read_batches(spark: SparkSession, table_path: str, schema: T.StructType | None = None) -> DataFrame:
