@@ -27,14 +27,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names directly inside ``folder``; empty when it does not exist."""
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
 def remembered_schema(
     spark: SparkSession,
     schema_location: str,
