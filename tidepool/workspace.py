@@ -14,14 +14,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Session settings the jobs are tuned for: adaptive execution re-plans joins and
-#: partition counts at run time and splits skewed join partitions; streaming state
-#: (the gold aggregates grow with customers times days) lives in RocksDB on local
-#: disk rather than on the JVM heap.
+#: partition counts at run time and splits skewed join partitions.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+}
+
+#: Extra settings for cluster-scale streaming: the gold aggregates' state grows with
+#: customers times days, so it lives in RocksDB on local disk instead of the JVM
+#: heap.  On small local runs the heap-based store is faster, so ``local_session``
+#: leaves it out.
+CLUSTER_STREAMING_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
