@@ -115,3 +115,16 @@ def test_weekday_names(spark):
     df = spark.range(0, 9).select(F.when(F.col("id") > 0, F.col("id")).alias("w"))
     names = [r.n for r in df.select(timeparts.weekday_name("w").alias("n")).collect()]
     assert names[0] == "N/A" and names[1] == "Sunday" and names[7] == "Saturday" and names[8] == "N/A"
+
+
+def test_inline_values_sets_and_flatten(spark):
+    # Small worked examples on inline relations: nulls and repeats drop out of the sets.
+    single = spark.sql("SELECT sort_array(collect_set(col)) AS s FROM VALUES (1), (2), (NULL), (1) AS t(col)")
+    assert single.first().s == [1, 2]
+    filtered = spark.sql(
+        "SELECT sort_array(collect_set(col1) FILTER (WHERE col2 IS NOT NULL)) AS s "
+        "FROM VALUES (1, 2), (2, 3), (NULL, 4), (1, 5), (3, NULL) AS t(col1, col2)"
+    )
+    assert filtered.first().s == [1, 2]
+    flat = spark.sql("SELECT flatten(array(array(1, 2), array(3, 4))) AS f")
+    assert flat.first().f == [1, 2, 3, 4]
