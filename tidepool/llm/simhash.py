@@ -53,15 +53,15 @@ def fingerprint(text: bytes | None, words_per_shingle: int = SHINGLE_WORDS) -> i
 
 
 def fingerprints(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, bits) for every row of ``docs``: the fingerprint as a signed 64-bit number."""
+    """(doc_id, text_hash, bits) for every row of ``docs``: the fingerprint as a signed 64-bit number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.array([fingerprint(t, words_per_shingle) for t in utf8(batch.column(1))], np.uint64)
-            yield pa.record_batch([batch.column(0).cast(pa.int64()), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            bits = np.array([fingerprint(t, words_per_shingle) for t in utf8(batch.column(2))], np.uint64)
+            yield pa.record_batch([*batch.columns[:2], pa.array(bits.view(np.int64))], ["doc_id", "text_hash", "bits"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, bits long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
+    return rows.mapInArrow(run, "doc_id long, text_hash long, bits long")
 
 
 def _anchor_masks() -> np.ndarray:
@@ -201,6 +201,16 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     )
 
 
+def _components(rows: DataFrame, max_bits: int) -> DataFrame:
+    """(bits, component, component_id) for the distinct fingerprints of ``rows``."""
+    classes = saved(rows.groupBy("bits").agg(F.min("doc_id").alias("doc_id")))
+    components = connected_components(near_links(classes, max_bits))
+    labels = classes.join(components.withColumnRenamed("node", "bits"), "bits", "left").select(
+        "bits", "doc_id", F.coalesce("component", "bits").alias("component"))
+    smallest = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return labels.select("bits", "component").join(smallest, "component").select("bits", "component", "component_id")
+
+
 def near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Near-duplicate groups of ``docs`` (columns ``doc_id`` and ``text``; others are ignored).
 
@@ -211,16 +221,24 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, max
     kept and never names a component unless its members have no other id.
     """
     rows = saved(fingerprints(docs, words_per_shingle))
-    classes = saved(rows.groupBy("bits").agg(F.min("doc_id").alias("doc_id")))
-    components = connected_components(near_links(classes, max_bits))
-    labels = classes.join(components.withColumnRenamed("node", "bits"), "bits", "left").select(
-        "bits", "doc_id", F.coalesce("component", "bits").alias("component"))
-    smallest = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = labels.select("bits", "component").join(smallest, "component").select("bits", "component_id")
-    return rows.join(named, "bits").select(
+    return rows.join(_components(rows, max_bits), "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def one_of_each_group(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group: that with the smallest doc_id, all columns kept.
+
+    Among rows with one doc_id, the text's hash decides; of repeated rows one stays.
+    """
+    rows = saved(fingerprints(docs, words_per_shingle))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
+    keys = rows.join(_components(rows, max_bits), "bits").groupBy("component").agg(first.alias("kept"))
+    keys = keys.select(F.col("kept.doc_id").alias("__id"), F.col("kept.text_hash").alias("__hash"))
+    kept = docs.withColumn("__text_hash", F.xxhash64("text")).join(
+        keys, F.col("doc_id").cast("long").eqNullSafe(F.col("__id")) & (F.col("__text_hash") == F.col("__hash")))
+    return kept.dropDuplicates(["doc_id", "__text_hash"]).select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table: 3-word shingles, at most 3 differing bits."""
     return near_duplicates(documents(spark, data_dir))

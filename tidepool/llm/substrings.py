@@ -28,8 +28,6 @@ from tidepool.llm.common import Memo, documents, partitions_of, slices, utf8
 
 WINDOW = 20
 RUN = 5
-#: Most windows in one fragment.
-FRAGMENT_WINDOWS = 64
 #: Words of one shard, about.  A shard ends where an anchor's fragments end.
 SHARD_WORDS = 400_000
 
@@ -153,19 +151,21 @@ def _anchored(keys: pa.Array, texts: list[bytes | None], hashes: Memo, size: int
         grams = grams * np.uint64(0x9E3779B97F4A7C15) + np.r_[flat[i:], np.zeros(i, np.uint64)]
     grams = (grams ^ grams >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
     grams ^= grams >> np.uint64(32)
-    lowest, width, reach = grams, 1, size - RUN + 1
+    # The lowest hash of each window and its leftmost place, over windows of doubling width.
+    lowest, place, width, reach = grams, np.arange(len(grams)), 1, size - RUN + 1
     while width < reach:
         step = min(width, reach - width)
-        lowest = np.minimum(lowest, np.r_[lowest[step:], np.full(step, 2**64 - 1, np.uint64)])
+        other = np.r_[lowest[step:], np.full(step, 2**64 - 1, np.uint64)]
+        place = np.where(other < lowest, np.r_[place[step:], np.zeros(step, np.int64)], place)
+        lowest = np.minimum(lowest, other)
         width += step
-    begins = np.cumsum(counts) - counts
-    owner = np.repeat(np.arange(len(texts)), np.maximum(counts - size + 1, 0))
-    start = np.arange(len(owner)) - np.repeat(np.cumsum(np.bincount(owner, minlength=len(texts))) - np.bincount(owner, minlength=len(texts)),
-                                              np.bincount(owner, minlength=len(texts)))
-    anchor = lowest[begins[owner] + start]
-    fresh = np.r_[True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])][: len(anchor)]
-    run_start = np.maximum.accumulate(np.where(fresh, np.arange(len(anchor)), 0))
-    cut = np.flatnonzero((np.arange(len(anchor)) - run_start) % FRAGMENT_WINDOWS == 0)
+    begins, windows_of = np.cumsum(counts) - counts, np.maximum(counts - size + 1, 0)
+    owner = np.repeat(np.arange(len(texts)), windows_of)
+    start = np.arange(len(owner)) - np.repeat(np.cumsum(windows_of) - windows_of, windows_of)
+    at = begins[owner] + start
+    # Windows with their anchor in the same place form one fragment, so equal windows are always in different ones.
+    anchor, place = lowest[at], place[at]
+    cut = np.flatnonzero(np.diff(place, prepend=-1))
     n = np.diff(np.r_[cut, len(anchor)])
     return pa.record_batch([pa.array(anchor[cut].view(np.int64)), keys.take(pa.array(owner[cut])),
                             pa.array(start[cut].astype(np.int32)), pa.array(n.astype(np.int32))], ["anchor", "key", "start", "n"])
