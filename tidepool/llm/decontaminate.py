@@ -95,8 +95,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that benchmark passages cover to 5 percent or more."""
     bad = contamination(docs, benchmark).where("contaminated").select(
-        F.col("doc_id").alias("bad_id"), F.col("text_hash").alias("bad_hash")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("text") == F.col("bad_hash")), "left_anti")
+        F.col("doc_id").alias("__bad_id"), F.col("text_hash").alias("__bad_hash")).distinct()
+    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("__bad_id")) & (F.xxhash64("text") == F.col("__bad_hash")), "left_anti")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,7 +155,7 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Overlapping secrets share one placeholder.  Texts without a secret stay as they are.
     """
-    rows = find_secrets(docs.select(*[F.col(c) for c in docs.columns]))
+    rows = find_secrets(docs.select(F.struct("*").alias("row"), "text"))
 
     def add(state: Column, span: Column) -> Column:
         gap = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
@@ -166,10 +166,11 @@ def redact(docs: DataFrame) -> DataFrame:
     clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add,
                         lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
     clean = F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))
+    changed = {"text": clean}
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.size("spans") > 0, F.length(clean).cast(docs.schema["n_chars"].dataType))
-                               .otherwise(F.col("n_chars")))
-    return rows.withColumn("text", clean).select(*docs.columns)
+        length = F.length(clean).cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.size("spans") > 0, length).otherwise(F.col("row.n_chars"))
+    return rows.select(*[changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -227,12 +227,16 @@ def _searched(size: int):
 
     def shard(rows: list[tuple]) -> pa.RecordBatch:
         # A null id counts as the largest.
-        rows.sort(key=lambda r: (r[2] is None, r[2] or 0, r[3]))
+        place = lambda r: ((1 << 63) - 1 if r[2] is None else r[2], r[3])
+        rows.sort(key=place)
+        # Only the first of equal fragments is indexed; the later ones go whole.
+        first: dict[bytes, tuple] = {}
+        out = [(r[1], r[3], r[4].count(b" ") + 2 - size) for r in rows if place(first.setdefault(r[4], r)) < place(r)]
+        rows = list(first.values())
         number: dict[bytes, int] = {}
         texts = [[number.setdefault(w, len(number) + 1) for w in r[4].split()] for r in rows]
-        order = [((1 << 63) - 1 if r[2] is None else r[2], r[3]) for r in rows]
-        out = [(rows[i][1], rows[i][3] + int(run[0]), len(run)) for i, found in repeated_windows(texts, order, size)
-               for run in np.split(found, np.flatnonzero(np.diff(found) != 1) + 1)]
+        out += [(rows[i][1], rows[i][3] + int(run[0]), len(run)) for i, found in repeated_windows(texts, list(map(place, rows)), size)
+                for run in np.split(found, np.flatnonzero(np.diff(found) != 1) + 1)]
         columns = list(zip(*out, strict=True)) or [()] * 3
         return pa.record_batch([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int32(), pa.int32()], strict=True)],
                                ["key", "start", "n"])

@@ -50,18 +50,17 @@ def character_runs(word: str) -> set[str]:
     return {marked[i : i + n] for n in (3, 4, 5, 6) for i in range(len(marked) - n + 1)}
 
 
-def _leanings(toxic: list[set[str]], clean: list[set[str]]) -> dict[str, float]:
+def _leanings(toxic: Counter, clean: Counter, n_toxic: int, n_clean: int) -> dict[str, float]:
     """How strongly each item speaks for toxic documents: a careful log ratio of its document shares.
 
     The share in toxic documents is taken at the low end of what chance allows, that in
     clean ones at the high end.
     """
-    a, b = (Counter(item for items in group for item in items) for group in (toxic, clean))
     found = {}
-    for item, n in a.items():
+    for item, n in toxic.items():
         if n >= LEAST_DOCUMENTS:
-            other = b[item]
-            low, high = (n - math.sqrt(n)) / (len(toxic) + 1), (other + 1 + math.sqrt(other)) / (len(clean) + 1)
+            other = clean[item]
+            low, high = (n - math.sqrt(n)) / (n_toxic + 1), (other + 1 + math.sqrt(other)) / (n_clean + 1)
             if (value := math.log(low / high)) > 0.5:
                 found[item] = value
     return found
@@ -175,22 +174,40 @@ def windows(codes: np.ndarray) -> np.ndarray:
 
 def fit(texts: list[str | None], labels: list[int]) -> WindowScorer:
     """A scorer trained on texts with labels 1 (toxic) and 0 (clean)."""
-    words = [text_words(text) for text in texts]
     labels = np.array(labels, float)
-    runs = Memo(character_runs)
-    items = [(set(ws), set().union(*(runs[w] for w in set(ws)))) for ws in words]
-    fold = np.arange(len(texts)) % 2
-
-    def scorer_of(kept: np.ndarray) -> WindowScorer:
-        groups = [[items[i] for i in np.flatnonzero(kept & (labels == side))] for side in (1, 0)]
-        return WindowScorer(*(_leanings(*[[item[k] for item in group] for group in groups]) for k in (0, 1)))
+    fold = np.zeros(len(texts), int)
+    for label in (0, 1):  # each half gets half of either class
+        fold[labels == label] = np.arange((labels == label).sum()) % 2
+    runs = Memo(character_runs, 10_000)
+    # Document counts by half, label, and kind (words, character runs).  Only what some toxic
+    # documents share can matter, so clean ones are counted for that alone.
+    counts = [[[Counter(), Counter()] for _ in range(2)] for _ in range(2)]
+    shared = [None, None]
+    for label in (1, 0):
+        for i in np.flatnonzero(labels == label):
+            words = set(text_words(texts[i]))
+            for kind, items in enumerate((words, set().union(*(runs[w] for w in words)))):
+                counts[fold[i]][label][kind].update(items if label else items & shared[kind])
+        if label:
+            for kind in (0, 1):
+                total = counts[0][1][kind] + counts[1][1][kind]
+                shared[kind] = {item for item, n in total.items() if n >= LEAST_DOCUMENTS}
+                for half in (0, 1):
+                    known = counts[half][1][kind]
+                    counts[half][1][kind] = Counter({item: known[item] for item in shared[kind] if item in known})
+
+    def scorer_of(halves: tuple[int, ...]) -> WindowScorer:
+        sizes = [sum(int(((labels == label) & (fold == half)).sum()) for half in halves) for label in (1, 0)]
+        return WindowScorer(*(
+            _leanings(*(sum((counts[half][label][kind] for half in halves), Counter()) for label in (1, 0)), *sizes)
+            for kind in (0, 1)))
 
     # The inputs of each half come from the counts of the other, as those of unseen texts do.
-    scorer, halves = scorer_of(fold >= 0), [scorer_of(fold != k) for k in (0, 1)]
-    inputs = [Memo(half.inputs) for half in halves]
+    scorer = scorer_of((0, 1))
+    inputs = [Memo(scorer_of((1 - half,)).inputs, 100_000) for half in (0, 1)]
     features, chosen = [np.zeros((1, INPUTS))], []
-    for k, ws in zip(fold, words, strict=True):
-        found = np.array([inputs[k][w] for w in ["", *ws]])
+    for k, text in zip(fold, texts, strict=True):
+        found = np.array([inputs[k][w] for w in ["", *text_words(text)]])
         options = windows(np.arange(1, len(found)))
         strength = found[:, 0] + found[:, 1]
         best = options[np.argmax(strength[options].max(1) * 100 + strength[options].sum(1))]
