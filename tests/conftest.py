@@ -1,13 +1,9 @@
-"""Shared fixtures: one local Spark session, the test-data folder and a DuckDB reference runner."""
+"""Shared fixtures: one local Spark session and the test-data folder."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
-from collections import Counter
 
 import pytest
 
@@ -47,59 +43,3 @@ def sf_odd(data_root) -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="tidepool-case-")
-
-
-def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "NaN"
-        return round(value, 6)
-    if isinstance(value, decimal.Decimal):
-        return round(float(value), 6)
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value.isoformat()
-    if isinstance(value, dt.date):
-        return value.isoformat()
-    if isinstance(value, (bytes, bytearray, memoryview)):
-        return bytes(value).hex()
-    if isinstance(value, dict):
-        return tuple(_norm(v) for v in value.values())
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
-    return value
-
-
-def spark_rows(df) -> Counter:
-    """Rows of a Spark DataFrame as a multiset of normalized tuples."""
-    return Counter(tuple(_norm(v) for v in row) for row in df.collect())
-
-
-def duckdb_rows(data_dir: str, sql: str, tables: list[str] | None = None) -> Counter:
-    """Rows of a DuckDB query over the Parquet tables of ``data_dir``, as a multiset."""
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in tables or [f[: -len(".parquet")] for f in os.listdir(data_dir) if f.endswith(".parquet")]:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
-    rel = con.execute(sql)
-    cols = [d[0] for d in rel.description]
-    rows = rel.fetchall()
-    out = Counter()
-    for row in rows:
-        out[tuple(_norm(v) for v in row)] += 1
-    con.close()
-    return out, cols
-
-
-def assert_same_rows(actual: Counter, expected: Counter):
-    missing = expected - actual
-    extra = actual - expected
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} rows extra, e.g. {list(extra)[:3]}"
-    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import assert_same_rows, duckdb_rows, spark_rows
+from row_comparison import assert_same_rows, duckdb_rows, spark_rows
 
 from tidepool.plans import orders as plan
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.order_lines import explode_lines
 from tidepool.operators.cdc import BOOK_CHANGES, apply_all
-from tidepool.plans.orders import cleaned_orders
+from tidepool.plans.orders import valid_order_number
 from tidepool.workspace import job_dir, read_table, unique_name
 
 
@@ -49,10 +49,9 @@ def sales_lines(orders_cleaned: DataFrame, books: DataFrame) -> DataFrame:
 
 def books_sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales lines defined as a view over the cleaned orders and current books; nothing is stored."""
-    orders = read_table(spark, data_dir, "book_orders")
-    customers = read_table(spark, data_dir, "book_customers")
+    orders = read_table(spark, data_dir, "book_orders").where(valid_order_number())
     name = unique_name("books_sales")
-    sales_lines(cleaned_orders(orders, customers), current_books(spark, data_dir)).createOrReplaceTempView(name)
+    sales_lines(orders, current_books(spark, data_dir)).createOrReplaceTempView(name)
     return spark.table(name)
 
 

@@ -108,9 +108,17 @@ def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name)
 
 
-def bestseller_pivot(enriched: DataFrame, values: list[str] = BESTSELLERS) -> DataFrame:
-    """Customer by bestseller copies.  The values are listed, so no discovery job runs."""
-    return enriched.groupBy("customer_id").pivot("book_id", values).agg(F.sum("line_quantity"))
+def bestseller_pivot(orders: DataFrame, catalog_rows: DataFrame, values: list[str] = BESTSELLERS) -> DataFrame:
+    """Customer by bestseller copies, for books of the catalog.
+
+    Lines are summed per customer and book before the catalog join, so a bestseller
+    reaches it as one row per customer.  The values are listed, so no discovery job runs.
+    """
+    lines = explode_lines(orders, ["customer_id"]).select(
+        "customer_id", F.col("line.book_id").alias("book_id"), F.col("line.quantity").alias("line_quantity"))
+    copies = lines.groupBy("customer_id", "book_id").agg(F.sum("line_quantity").alias("line_quantity"))
+    return copies.join(catalog_rows.select("book_id"), "book_id").groupBy("customer_id").pivot("book_id", values).agg(
+        F.sum("line_quantity"))
 
 
 def customer_book_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +126,7 @@ def customer_book_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_dir(spark, "customer_book_pivot")
     db = catalog.create_schema(spark, "bookstore", f"{root}/schema")
     name = f"{db}.transactions"
-    bestseller_pivot(enriched_lines(spark, data_dir)).write.mode("overwrite").saveAsTable(name)
+    bestseller_pivot(read_table(spark, data_dir, "book_orders"), books(spark, data_dir)).write.mode("overwrite").saveAsTable(name)
     return spark.table(name)
 
 

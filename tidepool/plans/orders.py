@@ -6,9 +6,8 @@ here and the incremental jobs in ``tidepool.streaming.pipelines`` share them.
 Scale notes.  The orders feed is the big table and one wholesale account places a
 large share of all orders.  Joins to the customer lookup are plain equi-joins
 without a forced broadcast: Spark broadcasts the lookup when its measured size is
-under the threshold, and otherwise adaptive execution splits the skewed partition
-of the hot customer.  Daily aggregates run with map-side partial aggregation, so a
-hot customer is combined inside each task before the shuffle.
+under the threshold.  Daily totals are summed per customer before the join, with partial
+aggregation, so a hot customer is combined inside each task before the shuffle.
 """
 
 from __future__ import annotations
@@ -104,40 +103,35 @@ def daily_customer_books(silver: DataFrame) -> DataFrame:
     ).agg(F.sum("quantity").alias("books_counts"))
 
 
-def country_daily_books(cleaned: DataFrame) -> DataFrame:
-    """Copies per country, customer and UTC day; a null country is one group."""
-    return cleaned.groupBy(
-        "country",
-        "customer_id",
-        "f_name",
-        "l_name",
-        utc_day_start_ts("order_timestamp").alias("order_date"),
+def daily_totals(orders: DataFrame) -> DataFrame:
+    """Copies per customer_id and UTC day, straight from the order feed.
+
+    Summing before the customer join combines a hot customer inside each task, so the
+    join sees one row per customer and day instead of one per order.
+    """
+    return orders.groupBy(
+        "customer_id", utc_day_start_ts(epoch_to_timestamp("order_timestamp")).alias("order_date")
     ).agg(F.sum("quantity").alias("books_counts"))
 
 
+def country_daily_books(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Copies of orders with an order_id per country, customer and UTC day; a null country is one group."""
+    named = daily_totals(orders.where(valid_order_number())).join(customer_lookup(customers), "customer_id", "left")
+    return named.groupBy("country", "customer_id", "f_name", "l_name", "order_date").agg(
+        F.sum("books_counts").alias("books_counts"))
+
+
 def write_country_tables(
-    spark: SparkSession, cleaned: DataFrame, root: str, countries: list[str] = GOLD_COUNTRIES
+    spark: SparkSession, daily: DataFrame, root: str, countries: list[str] = GOLD_COUNTRIES
 ) -> DataFrame:
-    """Recompute one gold table per country and return their union with the country.
+    """Recompute the gold tables of ``countries`` in one pass, one folder each, and read them back.
 
-    Each table is overwritten whole on every refresh.  The country filter sits on
-    the lookup side of the join, so Catalyst turns the left join into an inner
-    join and filters customers before the shuffle.
+    The whole set is overwritten on every refresh.
     """
-    parts = []
-    for country in countries:
-        path = f"{root}/{country.lower()}_daily_customer_books"
-        (
-            country_daily_books(cleaned.where(F.col("country") == country))
-            .drop("country")
-            .write.mode("overwrite")
-            .parquet(path)
-        )
-        parts.append(spark.read.parquet(path).select(F.lit(country).alias("country"), *GOLD_COLUMNS))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    path = f"{root}/daily_customer_books"
+    chosen = daily.where(F.col("country").isin(countries))
+    chosen.write.mode("overwrite").partitionBy("country").parquet(path)
+    return spark.read.schema(chosen.schema).parquet(path).select("country", *GOLD_COLUMNS)
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,8 +144,10 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_customer_books_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold copies per customer and day over the whole order feed, in one batch."""
-    silver = silver_orders(_orders(spark, data_dir), _customers(spark, data_dir))
-    return daily_customer_books(silver).select(*GOLD_COLUMNS)
+    totals = daily_totals(_orders(spark, data_dir).where("quantity > 0"))
+    named = totals.join(customer_lookup(_customers(spark, data_dir)), "customer_id")
+    return named.groupBy("customer_id", "f_name", "l_name", "order_date").agg(
+        F.sum("books_counts").alias("books_counts")).select(*GOLD_COLUMNS)
 
 
 def silver_orders_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,13 +162,13 @@ def cleaned_orders_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_daily_books_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily copies per customer for every country at once."""
-    return country_daily_books(cleaned_orders_batch(spark, data_dir)).select("country", *GOLD_COLUMNS)
+    return country_daily_books(_orders(spark, data_dir), _customers(spark, data_dir)).select("country", *GOLD_COLUMNS)
 
 
 def country_daily_customer_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold tables for China and France, recomputed and returned as one union."""
     root = job_dir(spark, "country_daily_customer_books")
-    return write_country_tables(spark, cleaned_orders_batch(spark, data_dir), root)
+    return write_country_tables(spark, country_daily_books(_orders(spark, data_dir), _customers(spark, data_dir)), root)
 
 
 # Reference SQL (DuckDB, tables registered under their names) for the tests.

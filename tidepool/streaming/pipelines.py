@@ -157,14 +157,13 @@ class QualityPipeline:
     """Cleaned orders with the order-number rule, from the landed feed, plus an event table.
 
     ``action`` is ``drop`` (violating rows counted and dropped), ``warn`` (kept and
-    counted) or ``fail`` (the first landing with a violation is rejected whole, the
-    landings before it are kept, and the run stops with ``ExpectationFailed``).
+    counted) or ``fail`` (a micro-batch with a violation writes nothing to the table and
+    stops the run with ``ExpectationFailed``; the next run takes it up again).
 
     The customer lookup is read and parsed once per run, so every run sees the
-    current customers.  Each micro-batch takes every file available (or
-    ``files_per_batch``).  Rules are
-    counted per landing file, on the persisted batch, before any row is dropped;
-    the event table gets one row per landing and rule, where ``batch`` is the
+    current customers.  Each micro-batch takes one landing file, or up to
+    ``files_per_batch``.  Rules are counted before any row is dropped; the event table
+    gets one row per landing and rule, where ``batch`` is the
     landing number at the end of the file name.  A replayed micro-batch rewrites
     the same event rows, so no landing is reported twice.
     """
@@ -175,7 +174,7 @@ class QualityPipeline:
     customers: Callable[[], DataFrame]
     action: str = quality.DROP
     run_id: str = ""
-    files_per_batch: int | None = None
+    files_per_batch: int | None = 1
 
     def __post_init__(self):
         if not self.run_id:
@@ -211,19 +210,19 @@ class QualityPipeline:
                 fail_rules = {e.name for e in rules if e.action == quality.FAIL}
                 failing = [c for c in counts if c.failed and c.rule in fail_rules]
                 first_bad = failing[0] if failing else None
-                accepted = batch if first_bad is None else batch.where(F.col(LANDING) < first_bad.batch)
+                # Written first and again by a retry, so no batch is without its event.
+                rows = quality.event_rows(spark, run_id, ORDERS_DATASET, counts)
+                rows.coalesce(1).write.mode("overwrite").parquet(f"{events}/batch_id={batch_id}")
+                if first_bad is not None:
+                    # Nothing of a failing batch is kept; the next run takes it up again, repaired or not.
+                    raise quality.ExpectationFailed(ORDERS_DATASET, first_bad.rule, first_bad.batch, first_bad.failed)
+                accepted = batch
                 for e in rules:
                     if e.action == quality.DROP:
                         accepted = accepted.where(e.holds())
-                written = write_batch(steps.enrich_from_lookup(accepted.drop(LANDING), lookup), target, batch_id)
-                reported = [c for c in counts if first_bad is None or c.batch <= first_bad.batch]
-                if written:
-                    rows = quality.event_rows(spark, run_id, ORDERS_DATASET, reported)
-                    rows.coalesce(1).write.mode("overwrite").parquet(f"{events}/batch_id={batch_id}")
+                write_batch(steps.enrich_from_lookup(accepted.drop(LANDING), lookup), target, batch_id)
             finally:
                 batch.unpersist()
-            if first_bad is not None:
-                raise quality.ExpectationFailed(ORDERS_DATASET, first_bad.rule, first_bad.batch, first_bad.failed)
 
         try:
             run_available(stream, f"{self.root}/_checkpoints/cleaned", lambda w: w.foreachBatch(process))
