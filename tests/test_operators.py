@@ -43,6 +43,16 @@ def test_merge_null_keys_never_match(spark):
     )
 
 
+def test_merge_refuses_two_source_rows_for_one_target_row(spark):
+    target = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    source = spark.createDataFrame([("a", 5), ("c", 6), ("c", 7)], "k string, v int")
+    rule = {"v": lambda tc, sc: sc("v")}
+    merged = changes.merge(target, source, ["k"], matched_set=rule)
+    assert sorted(map(tuple, merged.collect())) == [("a", 5), ("b", 2), ("c", 6), ("c", 7)]
+    with pytest.raises(Exception, match="several source rows"):
+        changes.merge(target, source.unionByName(source), ["k"], matched_set=rule).collect()
+
+
 def test_merge_insert_only_is_idempotent_on_non_null_keys(spark):
     target = spark.createDataFrame([("1", "x")], "id string, title string")
     source = spark.createDataFrame([("1", "x"), ("2", "y"), ("2", "y"), ("3", None)], "id string, title string")

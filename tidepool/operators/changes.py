@@ -69,8 +69,8 @@ def merge(
     target's and source's column.  When matched and ``matched_condition`` holds,
     ``matched_set`` assigns columns; when the source row has no match and
     ``insert_condition`` (a rule on the source row only) holds or is absent, the source row is inserted with all
-    target columns.  Each target row may match at most one source row; reduce the
-    source per key first.
+    target columns.  A target row that several source rows match stops the job with an
+    error, because which of them should win is undefined; reduce the source per key first.
 
     Target rows go through a left join to the source, and inserts are the source
     rows of a left anti join to the target's keys.  Neither step shuffles more of
@@ -102,7 +102,13 @@ def merge(
         if matched_set and name in matched_set:
             value = F.when(matched, matched_set[name](tcol, scol).cast(types[name])).otherwise(value)
         out.append(value.alias(name))
-    updated = t.join(s, cond, "left").select(*out)
+    # One source row per key, with the number it stands for, so a match never doubles a target row.
+    source_keys = [s_cols[k] for k in keys]
+    per_key = (
+        s.groupBy(*source_keys).agg(F.count(F.lit(1)).alias("__n"), F.first(F.struct(*s.columns)).alias("__row"))
+        .select("__n", "__row.*"))
+    single = F.when(F.col("__n") > 1, F.raise_error(F.lit("merge: several source rows match one target row")).cast("boolean"))
+    updated = t.join(per_key, cond, "left").where(F.coalesce(single, F.lit(True))).select(*out)
     if not insert:
         return updated
     new_rows = s.join(t.select(*[t_cols[k] for k in keys]), cond, "left_anti")
