@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool.tables.catalog import TableDeclaration, declare_table
 from tidepool.tables.versioned import RetentionGuardError, VersionedTable, VersionExpiredError
 
 # Six employees made up for the tests; two names start with A.
@@ -131,3 +133,30 @@ def test_dropped_managed_table_loses_files_and_cannot_be_read(spark, scratch):
     assert spark.read.parquet(f"{scratch}/external").count() == 1
     with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
         spark.table(outcome["managed_table"]).count()
+
+
+def test_history_times_are_right_away_from_utc(spark, scratch, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        table = VersionedTable.create(spark, f"{scratch}/t", spark.range(2))
+        table.refresh().commit(spark.range(3), "WRITE")
+        written = [r[0] for r in table.history().select(F.unix_seconds("timestamp")).collect()]
+        assert all(abs(time.time() - seconds) < 600 for seconds in written)
+        assert table.refresh().vacuum(0, enforce_retention=False)["expired_versions"] == [0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_replacing_a_declared_table_replaces_its_schema(spark, scratch):
+    name = "declared_table_test"
+    declare_table(spark, TableDeclaration(name, [("a", "INT", None)], location=f"{scratch}/t"))
+    spark.createDataFrame([(1,)], "a int").write.insertInto(name)
+    columns = [("b", "STRING", "label"), ("c", "DOUBLE", None)]
+    declare_table(spark, TableDeclaration(name, columns, {"description": "new"}, f"{scratch}/t"), replace=True)
+    assert spark.table(name).count() == 0 and spark.table(name).dtypes == [("b", "string"), ("c", "double")]
+    described = {r.col_name: r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    assert described["b"].comment == "label" and "description=new" in described["Table Properties"].data_type
+    assert described["Location"].data_type.endswith(f"{scratch}/t")
+    spark.sql(f"DROP TABLE {name}")

@@ -30,6 +30,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import time
 import uuid
 from urllib.parse import unquote, urlparse
 
@@ -38,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.operators import changes
+from tidepool.workspace import path_exists
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -104,13 +106,11 @@ class VersionedTable:
         return self._commit_cache
 
     def _read_commits(self) -> list:
-        try:
-            rows = self.spark.read.schema(HISTORY_SCHEMA).parquet(self._history_path).collect()
-        except Exception as err:  # a table without history does not exist yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        return sorted(rows, key=lambda r: r.version)
+        if not path_exists(self.spark, self._history_path):  # a table without history does not exist yet
+            return []
+        rows = self.spark.read.schema(HISTORY_SCHEMA).parquet(self._history_path)
+        # Times are compared as microseconds, which mean the same in every time zone.
+        return sorted(rows.withColumn("micros", F.unix_micros("timestamp")).collect(), key=lambda r: r.version)
 
     def exists(self) -> bool:
         return bool(self._commits())
@@ -133,13 +133,9 @@ class VersionedTable:
         return self._expired_cache
 
     def _read_expired(self) -> set[int]:
-        try:
-            rows = self.spark.read.schema(EXPIRED_SCHEMA).parquet(self._expired_path).collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return set()
-            raise
-        return {r.version for r in rows}
+        if not path_exists(self.spark, self._expired_path):
+            return set()
+        return {r.version for r in self.spark.read.schema(EXPIRED_SCHEMA).parquet(self._expired_path).collect()}
 
     # Reads --------------------------------------------------------------------
 
@@ -193,15 +189,13 @@ class VersionedTable:
         return segment, int(counter.get["n"])
 
     def _append_history(self, version, operation, mode, num_rows, segments, schema, parameters, previous):
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        if previous is not None and previous.timestamp is not None and now < previous.timestamp:
-            now = previous.timestamp
-        values = (version, now, operation, mode, num_rows, segments, schema.json(), json.dumps(parameters or {}))
+        micros = max(time.time_ns() // 1000, 0 if previous is None else previous.micros or 0)
+        values = (version, _instant(micros), operation, mode, num_rows, segments, schema.json(), json.dumps(parameters or {}))
         self.spark.createDataFrame([values], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._history_path
         )
         if self._commit_cache is not None:
-            self._commit_cache = self._commit_cache + [Row(**dict(zip(HISTORY_SCHEMA.names, values)))]
+            self._commit_cache = self._commit_cache + [Row(**dict(zip(HISTORY_SCHEMA.names, values)), micros=micros)]
 
     def commit(
         self,
@@ -358,19 +352,19 @@ class VersionedTable:
                 "pass enforce_retention=False to expire recent versions"
             )
         commits = self._commits()
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        cutoff = now - dt.timedelta(hours=retain_hours)
+        now = time.time_ns() // 1000
+        cutoff = now - retain_hours * 3_600_000_000
         already = self._expired_versions()
         expire = []
         for older, newer in zip(commits, commits[1:]):
-            if older.version not in already and newer.timestamp <= cutoff:
+            if older.version not in already and newer.micros <= cutoff:
                 expire.append(older.version)
         kept_keys = set()
         for row in commits:
             if row.version not in already and row.version not in expire:
                 kept_keys.update(_path_key(e) for e in row.segments)
         if expire:
-            rows = [(v, now) for v in expire]
+            rows = [(v, _instant(now)) for v in expire]
             self.spark.createDataFrame(rows, EXPIRED_SCHEMA).coalesce(1).write.mode("append").parquet(
                 self._expired_path
             )
@@ -404,6 +398,11 @@ class VersionedTable:
             return False
 
 
+def _instant(micros: int) -> dt.datetime:
+    """Microseconds since 1970 as a time that carries its zone."""
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def _path_key(path: str) -> str:
     """A path without scheme and authority, decoded, for comparing file locations."""
     return unquote(urlparse(path).path).rstrip("/")
