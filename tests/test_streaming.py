@@ -8,13 +8,21 @@ import shutil
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidepool.operators import cdc, quality
 from tidepool.plans import orders as steps
 from tidepool.streaming import aggregates
 from tidepool.streaming.cdc import ChangeStream
-from tidepool.streaming.files import remembered_schema
-from tidepool.streaming.pipelines import OrderPipeline, QualityPipeline
+from tidepool.streaming.files import (
+    committed_batches,
+    read_snapshot,
+    remembered_schema,
+    replace_snapshot,
+    rescuing_json_stream,
+    write_batch,
+)
+from tidepool.streaming.pipelines import OrderPipeline, QualityPipeline, run_available
 
 ORDER_SCHEMA = (
     "order_id string, order_timestamp bigint, customer_id string, quantity bigint, "
@@ -158,3 +166,46 @@ def test_sorting_an_unaggregated_stream_is_refused(spark, scratch):
     stream = spark.readStream.schema("book_id string, author string").parquet(folder).orderBy("author")
     with pytest.raises(Exception, match="(?i)sort"):
         stream.writeStream.format("noop").option("checkpointLocation", f"{scratch}/cp").start()
+
+
+def test_rescuing_stream_keeps_new_and_mistyped_fields(spark, scratch):
+    folder = f"{scratch}/events"
+    os.makedirs(folder)
+    # Made-up events: a fitting one, one with a new field and text for a number, a broken line and a blank one.
+    with open(f"{folder}/a.json", "w") as fh:
+        fh.write('{"time":5,"action":"Open"}\n{"time":"t6","action":"Close","batch":10}\n{"time":7\n\n')
+    stream = rescuing_json_stream(spark, folder, StructType().add("time", "long").add("action", "string"))
+    run_available(stream.drop("_metadata"), f"{scratch}/cp", lambda w: w.format("parquet").option("path", f"{scratch}/out"))
+    got = {tuple(r) for r in spark.read.parquet(f"{scratch}/out").select("time", "action", "rescued_data").collect()}
+    assert got == {(5, "Open", None), (None, "Close", '{"time":"t6","batch":10}'), (None, None, '{"_invalid_line":"{\\"time\\":7"}')}
+
+
+def test_replayed_batch_publishes_the_same_files(spark, scratch):
+    table, rows = f"{scratch}/table", spark.range(10).repartition(3)
+    # An attempt that died while writing, and one that was complete but only partly moved.
+    rows.write.parquet(f"{table}/_attempts/0/died")
+    os.remove(f"{table}/_attempts/0/died/_SUCCESS")
+    rows.write.parquet(f"{table}/_attempts/0/whole")
+    names = sorted(os.path.basename(p) for p in glob.glob(f"{table}/_attempts/0/whole/part-*"))
+    os.makedirs(f"{table}/batch_id=0")
+    os.rename(f"{table}/_attempts/0/whole/{names[0]}", f"{table}/batch_id=0/{names[0]}")
+    assert write_batch(rows, table, 0)
+    assert sorted(os.path.basename(p) for p in glob.glob(f"{table}/batch_id=0/part-*")) == names
+    assert spark.read.parquet(table).count() == 10
+    assert not write_batch(rows, table, 0)
+
+
+def test_previous_snapshot_stays_readable(spark, scratch):
+    table = f"{scratch}/table"
+    for batch_id in range(3):
+        replace_snapshot(spark.range(batch_id + 1), table, batch_id)
+    assert committed_batches(spark, table) == [1, 2] and read_snapshot(spark, table).count() == 3
+
+
+def test_hourly_actions_resume_and_count_late_rows(spark, scratch):
+    schema = "time bigint, action string"
+    for k, rows in enumerate([[(7199, "Open"), (7200, None)], [(3600, "Open"), (-1, "Open")]], start=1):
+        land(spark.createDataFrame(rows, schema), f"{scratch}/in", f"events-{k}.parquet")
+        aggregates.run_hourly_actions(spark.readStream.schema(schema).parquet(f"{scratch}/in"), f"{scratch}/out", f"{scratch}/cp")
+    got = aggregates.read_snapshot(spark, f"{scratch}/out").select(F.unix_seconds("hour"), "action", "events").collect()
+    assert {tuple(r) for r in got} == {(3600, "Open", 2), (7200, None, 1), (-3600, "Open", 1)}

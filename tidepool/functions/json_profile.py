@@ -72,6 +72,12 @@ def _fits(name: str, type_: str, value: Column) -> Column:
     kind = F.schema_of_variant(value)
     if type_ == "string":
         return kind.isin("STRING", "VOID")
+    if type_ in ("bigint", "int"):
+        return kind.isin("BIGINT", "VOID")
+    if type_ == "boolean":
+        return kind.isin("BOOLEAN", "VOID")
+    if type_ == "double":
+        return kind.isin("BIGINT", "DOUBLE", "VOID") | kind.startswith("DECIMAL")
     if type_.startswith("struct"):
         return kind.startswith("OBJECT") | (kind == "VOID")
     return F.lit(True)

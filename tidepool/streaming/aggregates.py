@@ -13,8 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.streaming.files import drain, read_snapshot, replace_snapshot
+from tidepool.workspace import unique_name
 
-__all__ = ["author_counts", "read_snapshot", "run_author_counts", "run_author_counts_interval"]
+__all__ = ["author_counts", "read_snapshot", "run_author_counts", "run_author_counts_interval", "run_hourly_actions"]
+
+#: Rows per UTC hour and action of a view of device events (time in epoch seconds).
+HOURLY_ACTIONS_SQL = """
+SELECT timestamp_seconds(time - pmod(time, 3600)) AS hour, action, count(*) AS events
+FROM {view} GROUP BY hour, action
+"""
 
 
 def author_counts(books: DataFrame) -> DataFrame:
@@ -53,3 +60,17 @@ def run_author_counts_interval(
     """Start the count on a processing-time trigger; the caller stops the returned query."""
     stream = spark.readStream.table(source_table)
     return start_complete_table(author_counts(stream), output, checkpoint, {"processingTime": interval})
+
+
+def run_hourly_actions(events: DataFrame, output: str, checkpoint: str) -> None:
+    """Count device actions per hour over the stream ``events`` until drained, as SQL over a view of it.
+
+    No watermark is set, so a late event still counts in its own hour.
+    """
+    view = unique_name("device_events")
+    events.createOrReplaceTempView(view)
+    try:
+        counts = events.sparkSession.sql(HOURLY_ACTIONS_SQL.format(view=view))
+        drain(start_complete_table(counts, output, checkpoint, {"availableNow": True}))
+    finally:
+        events.sparkSession.catalog.dropTempView(view)
