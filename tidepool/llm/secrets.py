@@ -39,9 +39,20 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]{24,}", 24),
 )
+#: What may stand around the lines of a key that is quoted, indented or part of program code.
+_AROUND = r"""[\x20\t"',;+>#*|]*+"""
+_LINE_END = r"(?:\r?\n|(?:\\+[rn])+)"
+#: A key's first line, then all up to its last line.  Where that is missing, the key ends with
+#: its base64 lines: long runs, padded ends, and lines that hold nothing else.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    rf"|(?:(?:{_AROUND}{_LINE_END}?{_AROUND}(?:Proc-Type|DEK-Info):\x20*[^\s\\\"']++)++{_AROUND}{_LINE_END}?)?+"
+    rf"(?:{_AROUND}{_LINE_END}?{_AROUND}"
+    rf"(?:[A-Za-z0-9+/]{{40,}}+=*+|[A-Za-z0-9+/]++=++|[A-Za-z0-9+/]++(?={_AROUND}(?:{_LINE_END}|$))))*+)")
 #: Published formats of tokens and keys.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("code_host_token", r"gh[opsru]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
