@@ -5,9 +5,9 @@ the longest context seen in training.  If the byte is new there, the model pays
 escape (half the number of different bytes seen after the context, against all it has seen)
 and asks the next shorter context, from which the bytes of the longer one are excluded.
 
-A context reaches back at most ``ORDER`` bytes and never past the space before its
-word.  So a word's probability does not depend on its neighbours, and each different
-word of a batch is scored once.  Beside the model's score, a plain one from smoothed
+A context is the ``ORDER`` bytes before a byte, across the borders of words, so the order
+of words counts.  Words are joined by one space, and line feeds, which no word contains,
+stand before and after each text.  Beside the model's score, a plain one from smoothed
 word frequencies is returned.
 
 All training documents are counted on the cluster.  Tasks get the most frequent words
@@ -17,7 +17,10 @@ words are found by a join.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,8 @@ ORDER = 5
 FREQUENT_WORDS = 200_000
 #: Longest contexts with their next bytes that the model holds, the most frequent first (some 80 bytes each).
 MODEL_ENTRIES = 1_500_000
+#: Bytes of text worked on at once; what a task holds for each of them is some 100 bytes.
+BLOCK = 2_000_000
 #: Stands for the end of a text; no word contains white space.
 END = b"\n"
 SMOOTHING = 0.1
@@ -45,27 +50,25 @@ def word_key(word: bytes) -> int:
     return int.from_bytes(xxhash.xxh64_digest(word), "big", signed=True)
 
 
-def byte_windows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte of each word, and for the space that ends it: the byte behind its longest context.
+def byte_windows(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each byte of each text (a list of words), and for its end: the byte behind its context.
 
-    Returns packed windows (the last byte is the predicted one), their context lengths,
-    and the index of their word.
+    Yields packed windows (the last byte is the predicted one) and the number of their
+    text, in blocks that overlap by the length of a context.
     """
-    data = np.frombuffer(b"".join([b" " + w + b" " for w in words]), np.uint8).astype(np.uint64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    word = np.repeat(np.arange(len(words)), sizes)
-    at = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    context = np.minimum(at, ORDER)
-    packed = data.copy()
-    for back in range(1, ORDER + 1):
-        packed[back:] |= np.where(context[back:] >= back, data[:-back] << np.uint64(8 * back), np.uint64(0))
-    real = at > 0
-    return packed[real], context[real], word[real]
-
-
-def _tagged(packed: np.ndarray, length) -> np.ndarray:
-    """Packed bytes with their number in front, so that windows of different lengths differ."""
-    return packed | (np.asarray(length).astype(np.uint64) << np.uint64(56))
+    data = np.frombuffer(b"".join([END * ORDER + b" ".join(words) + END for words in texts]), np.uint8)
+    sizes = np.array([sum(map(len, words)) + max(len(words), 1) + ORDER for words in texts], np.int64)
+    ends = np.cumsum(sizes)
+    for start in range(ORDER, len(data), BLOCK):
+        block = data[start - ORDER : start + BLOCK].astype(np.uint64)
+        packed = block[ORDER:].copy()
+        for back in range(1, ORDER + 1):
+            packed |= block[ORDER - back : -back] << np.uint64(8 * back)
+        first, last = np.searchsorted(ends, [start, start + len(packed) - 1], side="right")
+        inside = np.clip(ends[first : last + 1], start, start + len(packed)) - np.clip((ends - sizes)[first : last + 1], start, None)
+        text = np.repeat(np.arange(first, last + 1), inside)
+        real = np.arange(start, start + len(packed)) - (ends - sizes)[text] >= ORDER
+        yield packed[real], text[real]
 
 
 def _last(packed: np.ndarray, n: int) -> np.ndarray:
@@ -80,83 +83,91 @@ def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[starts], *(np.add.reduceat(v[order], starts) if len(starts) else v for v in values)
 
 
-class PartialMatching:
-    """A static byte model made from counts of the longest contexts with their next byte."""
-
-    def __init__(self, windows: np.ndarray, lengths: np.ndarray, counts: np.ndarray):
-        """``windows`` and ``lengths`` as from ``byte_windows``; ``counts`` says how often each occurred."""
-        keys, found = [], []
-        longer = np.empty(0, np.uint64)
-        for order in range(ORDER, -1, -1):
-            # A context counts a byte as often as no longer context knew it yet: once for each of those.
-            own = lengths == order
-            here = np.r_[_last(windows[own], order + 1), _last(longer, order + 1)]
-            longer, seen = _summed(here, np.r_[counts[own], np.ones(len(longer), np.int64)])
-            keys.append(_tagged(longer, order + 1))
-            found.append(seen)
-        self.entries, self.seen = _summed(np.concatenate(keys), np.concatenate(found).astype(np.float64))
-        size = (self.entries >> np.uint64(56)).astype(np.int64) - 1
+def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the keys in a sorted table, and which of them are there."""
+    place = np.searchsorted(table, keys)
+    place[place == len(table)] = 0
+    return place, (table[place] == keys) if len(table) else np.zeros(len(keys), bool)
+
+
+class Level(NamedTuple):
+    """What follows the contexts of one length: windows with their counts, and totals for each context."""
+
+    entries: np.ndarray
+    seen: np.ndarray
+    contexts: np.ndarray
+    total: np.ndarray
+    kinds: np.ndarray
+    excluded: np.ndarray
+
+
+def model_levels(windows: np.ndarray, counts: np.ndarray, longest: int = ORDER, below: tuple[Level, ...] = ()) -> tuple[Level, ...]:
+    """Levels of a model for contexts of ``longest`` bytes and less, the longest first.
+
+    ``counts`` says how often each window of ``longest + 1`` bytes occurred.  A shorter
+    context counts a byte once for each longer one that knows it.  ``below`` has the
+    levels of the shortest contexts, if they are known already.
+    """
+    found = [_summed(windows, counts.astype(np.float64))]
+    for order in range(longest - 1, len(below) - 1, -1):
+        longer = found[-1][0]
+        found.append(_summed(_last(longer, order + 1), np.ones(len(longer))))
+    levels = below
+    for entries, seen in reversed(found):
         # How often the same byte follows the context that is one shorter: what exclusion takes away there.
-        shorter = np.zeros(len(self.entries))
-        for order in range(1, ORDER + 1):
-            here = size == order
-            shorter[here] = self.seen[np.searchsorted(self.entries, _tagged(_last(self.entries[here], order), order))]
-        context = _tagged((self.entries & np.uint64((1 << 56) - 1)) >> np.uint64(8), size)
-        self.contexts, self.total, self.kinds, self.excluded = _summed(
-            context, self.seen, np.ones(len(self.entries)), shorter)
-
-    @staticmethod
-    def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        place = np.searchsorted(table, keys)
-        place[place == len(table)] = 0
-        return place, (table[place] == keys) if len(table) else np.zeros(len(keys), bool)
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word with the space that ends it."""
-        windows, lengths, word = byte_windows(words)
-        result = np.zeros(len(windows))
-        open_, taken, kinds = np.arange(len(windows)), np.zeros(len(windows)), np.zeros(len(windows))
-        for order in range(ORDER, -1, -1):
-            now = open_[lengths[open_] >= order]
-            context, known = self._find(self.contexts, _tagged(_last(windows[now], order + 1) >> np.uint64(8), order))
-            now, context = now[known], context[known]
-            # Half a count of each known byte goes to the escape.
-            total, fresh = self.total[context] - taken[now], (self.kinds[context] - kinds[now]) / 2
-            entry, hit = self._find(self.entries, _tagged(_last(windows[now], order + 1), order + 1))
-            share = np.where(hit, self.seen[entry] - 0.5 if len(self.seen) else 0.0, fresh)
-            sure = fresh <= 0  # every byte seen here is excluded already
-            result[now] += np.log10(np.where(sure, 1.0, share) / np.where(sure, 1.0, total))
-            missed = now[~hit]
-            taken[missed], kinds[missed] = self.excluded[context[~hit]], self.kinds[context[~hit]]
-            done = np.zeros(len(windows), bool)
-            done[now[hit]] = True
-            open_ = open_[~done[open_]]
-        # Bytes never seen in training share what is left equally.
-        result[open_] -= np.log10(256 - np.minimum(kinds[open_], 255))
-        return np.bincount(word, result, len(words))
+        shorter = np.zeros(len(entries))
+        if levels:
+            shorter = levels[0].seen[np.searchsorted(levels[0].entries, _last(entries, len(levels)))]
+        levels = (Level(entries, seen, *_summed(entries >> np.uint64(8), seen, np.ones(len(entries)), shorter)), *levels)
+    return levels
+
+
+def log10_of(levels: tuple[Level, ...], windows: np.ndarray) -> np.ndarray:
+    """log10 probability of the last byte of each window after the others."""
+    result = np.zeros(len(windows))
+    open_, taken, kinds = np.arange(len(windows)), np.zeros(len(windows)), np.zeros(len(windows))
+    for order, level in zip(range(len(levels) - 1, -1, -1), levels, strict=True):
+        window = _last(windows[open_], order + 1)
+        context, known = _find(level.contexts, window >> np.uint64(8))
+        now, context, window = open_[known], context[known], window[known]
+        if not len(now):
+            continue
+        # Half a count of each known byte goes to the escape.
+        total, fresh = level.total[context] - taken[now], (level.kinds[context] - kinds[now]) / 2
+        entry, hit = _find(level.entries, window)
+        share = np.where(hit, level.seen[entry] - 0.5, fresh)
+        sure = fresh <= 0  # every byte seen here is excluded already
+        result[now] += np.log10(np.where(sure, 1.0, share) / np.where(sure, 1.0, total))
+        missed = now[~hit]
+        taken[missed], kinds[missed] = level.excluded[context[~hit]], level.kinds[context[~hit]]
+        done = np.zeros(len(windows), bool)
+        done[now[hit]] = True
+        open_ = open_[~done[open_]]
+    # Bytes never seen in training share what is left equally.
+    result[open_] -= np.log10(256 - np.minimum(kinds[open_], 255))
+    return result
 
 
 def corpus_counts(docs: DataFrame) -> DataFrame:
-    """(kind, key, length, n): how often each word and each longest byte context occurs in ``docs``.
+    """(kind, key, n): how often each word, and each byte with its longest context, occurs in ``docs``.
 
     Tasks count batches on their own first, so a frequent word costs one row per batch.
     """
 
+    def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys), pa.array(n)], ["kind", "key", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4000):
-            counts: dict[bytes, int] = {END: batch.num_rows}
-            for text in utf8(batch.column(0)):
-                for word in (text or b"").lower().split():
-                    counts[word] = counts.get(word, 0) + 1
-            words, n = list(counts), np.fromiter(counts.values(), np.int64, len(counts))
-            windows, lengths, word = byte_windows(words)
-            tagged, seen = _summed(_tagged(windows, lengths + 1), n[word])
-            keys = np.r_[np.fromiter(map(word_key, words), np.int64, len(words)), tagged.view(np.int64)]
-            kind = np.r_[np.full(len(words), _WORD, np.int8), np.full(len(tagged), _BYTES, np.int8)]
-            yield pa.record_batch([pa.array(kind), pa.array(keys), pa.array(np.r_[n, seen])], ["kind", "key", "n"])
-
-    rows = docs.select(F.col("text").cast("string")).mapInArrow(run, "kind byte, key long, n long")
-    return rows.groupBy("kind", "key").agg(F.sum("n").alias("n"))
+        for batch in slices(batches, 1000):
+            texts = [(text or b"").lower().split() for text in utf8(batch.column(0))]
+            counts = Counter(chain.from_iterable(texts))
+            counts[END] = len(texts)
+            yield rows(_WORD, np.fromiter(map(word_key, counts), np.int64, len(counts)), np.fromiter(counts.values(), np.int64, len(counts)))
+            for windows, _ in byte_windows(texts):
+                yield rows(_BYTES, *np.unique(windows.view(np.int64), return_counts=True))
+
+    counted = docs.select(F.col("text").cast("string")).mapInArrow(run, "kind byte, key long, n long")
+    return counted.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -187,22 +198,26 @@ def score(docs: DataFrame, held_out) -> DataFrame:
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     keys, n = _most_frequent(words, FREQUENT_WORDS)
     windows, seen = _most_frequent(counts.where(F.col("kind") == _BYTES), MODEL_ENTRIES)
-    tagged = windows.view(np.uint64)
-    model = PartialMatching(tagged & np.uint64((1 << 56) - 1), (tagged >> np.uint64(56)).astype(np.int64) - 1, seen)
+    model = model_levels(windows.view(np.uint64), seen)
     shared = docs.sparkSession.sparkContext.broadcast((keys, n, model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, n, model = shared.value
-        for batch in slices(batches, 2000):
+        for batch in slices(batches, 1000):
             number: dict[bytes, int] = {END: 0}
             codes, sizes = [], []
-            for text in utf8(batch.column(3)):
-                found = [number.setdefault(word, len(number)) for word in (text or b"").lower().split()]
+            texts = [(text or b"").lower().split() for text in utf8(batch.column(3))]
+            scores = np.zeros(len(texts))
+            for windows, text in byte_windows(texts):
+                distinct_windows, place = np.unique(windows, return_inverse=True)
+                scores += np.bincount(text, log10_of(model, distinct_windows)[place], len(texts))
+            for words in texts:
+                found = [number.setdefault(word, len(number)) for word in words]
                 codes.append(np.array([*found, 0], np.int64))
                 sizes.append(len(found) + 1)
             distinct_words = list(number)
             hashes = np.fromiter(map(word_key, distinct_words), np.int64, len(distinct_words))
-            place, frequent = PartialMatching._find(keys, hashes)
+            place, frequent = _find(keys, hashes)
             base = np.where(frequent, np.log10((n[place] if len(n) else 0) + SMOOTHING), 0.0)
             code, starts = np.concatenate(codes), np.cumsum([0, *sizes])
             per_text = lambda values: np.add.reduceat(values[code], starts[:-1])
@@ -210,7 +225,7 @@ def score(docs: DataFrame, held_out) -> DataFrame:
             rare_ends = np.r_[0, np.cumsum(rare)][starts].astype(np.int32)
             yield pa.record_batch(
                 [*(batch.column(i) for i in range(3)), pa.array(sizes, pa.int64()), pa.array(per_text(frequent.astype(np.int64))),
-                 pa.array(per_text(base)), pa.array(per_text(model.log10(distinct_words))),
+                 pa.array(per_text(base)), pa.array(scores),
                  pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(hashes[code[rare]]))],
                 ["row", "doc_id", "held_out", "n_tokens", "known", "base", "score", "rare"])
 
