@@ -10,9 +10,11 @@ of words counts.  Words are joined by one space, and line feeds, which no word c
 stand before and after each text.  Beside the model's score, a plain one from smoothed
 word frequencies is returned.
 
-All training documents are counted on the cluster.  Tasks get the most frequent words
-and the most frequent byte contexts, both up to a fixed number; the counts of all other
-words are found by a join.
+All training documents are counted on the cluster, and all counts are kept there.  Each
+different window of bytes is scored once, beside the others with the same last bytes
+before the predicted one, which hold all that its longer contexts need.  Tasks get the
+most frequent words and windows, up to a fixed number; the values of all others are found
+by a join.
 """
 
 from __future__ import annotations
@@ -28,14 +30,18 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import documents, remainder_of_id, saved, slices, utf8
+from tidepool.llm.common import documents, partitions_of, remainder_of_id, saved, slices, utf8
 
 #: Longest context in bytes; with the byte itself it must fit into 7 bytes.
 ORDER = 5
 #: Words whose counts every task holds (16 bytes each); others go through a join.
 FREQUENT_WORDS = 200_000
-#: Longest contexts with their next bytes that the model holds, the most frequent first (some 80 bytes each).
-MODEL_ENTRIES = 1_500_000
+#: Windows whose scores every task holds (16 bytes each); others go through a join.
+FREQUENT_WINDOWS = 1_500_000
+#: Contexts up to this length are counted in one table, which has at most a row for each string of one byte more.
+SHORT = 2
+#: Windows scored at once, about.  They end where the last ``SHORT + 1`` bytes of the contexts change.
+SHARD_WINDOWS = 200_000
 #: Bytes of text worked on at once; what a task holds for each of them is some 100 bytes.
 BLOCK = 2_000_000
 #: Stands for the end of a text; no word contains white space.
@@ -149,9 +155,10 @@ def log10_of(levels: tuple[Level, ...], windows: np.ndarray) -> np.ndarray:
 
 
 def corpus_counts(docs: DataFrame) -> DataFrame:
-    """(kind, key, n): how often each word, and each byte with its longest context, occurs in ``docs``.
+    """(kind, key, n): how often each word, and each byte with its longest context, occurs where ``held_out`` is not true.
 
-    Tasks count batches on their own first, so a frequent word costs one row per batch.
+    Windows that only the other rows have are there, too, with n = 0.  Tasks count
+    batches on their own first, so a frequent word costs one row per batch.
     """
 
     def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -159,19 +166,61 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1000):
-            texts = [(text or b"").lower().split() for text in utf8(batch.column(0))]
-            counts = Counter(chain.from_iterable(texts))
-            counts[END] = len(texts)
-            yield rows(_WORD, np.fromiter(map(word_key, counts), np.int64, len(counts)), np.fromiter(counts.values(), np.int64, len(counts)))
-            for windows, _ in byte_windows(texts):
-                yield rows(_BYTES, *np.unique(windows.view(np.int64), return_counts=True))
-
-    counted = docs.select(F.col("text").cast("string")).mapInArrow(run, "kind byte, key long, n long")
+            split = [(text or b"").lower().split() for text in utf8(batch.column(0))]
+            held_out = batch.column(1).to_pylist()
+            texts = [words for words, held in zip(split, held_out, strict=True) if held is False]
+            if texts:
+                counts = Counter(chain.from_iterable(texts))
+                counts[END] = len(texts)
+                yield rows(_WORD, np.fromiter(map(word_key, counts), np.int64, len(counts)), np.fromiter(counts.values(), np.int64, len(counts)))
+                for windows, _ in byte_windows(texts):
+                    yield rows(_BYTES, *np.unique(windows.view(np.int64), return_counts=True))
+            if others := [words for words, held in zip(split, held_out, strict=True) if held is not False]:
+                for windows, _ in byte_windows(others):
+                    keys = np.unique(windows.view(np.int64))
+                    yield rows(_BYTES, keys, np.zeros(len(keys), np.int64))
+
+    counted = docs.select("text", "held_out").mapInArrow(run, "kind byte, key long, n long")
     return counted.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of all rows above the count that leaves at most ``limit`` of them."""
+def window_scores(windows: DataFrame) -> DataFrame:
+    """``windows`` (key, n) with the log10 probability of each, learnt from all their counts."""
+    ending = lambda n: F.col("key").bitwiseAND(F.lit((1 << 8 * n) - 1))
+    short = (
+        windows.where("n > 0").select(ending(SHORT + 2).alias("key")).distinct()
+        .groupBy(ending(SHORT + 1).alias("key")).agg(F.count(F.lit(1)).alias("n")).toArrow())
+    below = windows.sparkSession.sparkContext.broadcast(
+        model_levels(short.column(0).to_numpy().view(np.uint64), short.column(1).to_numpy(), SHORT))
+
+    def shard(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        known = n > 0
+        levels = model_levels(keys[known].view(np.uint64), n[known], ORDER, below.value)
+        return pa.record_batch([pa.array(keys), pa.array(n), pa.array(log10_of(levels, keys.view(np.uint64)))], ["key", "n", "score"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append([batch.column(i).to_numpy() for i in (0, 1, 2)])
+            size += batch.num_rows
+            if size >= SHARD_WINDOWS:
+                group, keys, n = map(np.concatenate, zip(*held, strict=True))
+                end = int(np.searchsorted(group, group[-1]))  # the last group may go on
+                if end:
+                    yield shard(keys[:end], n[:end])
+                held, size = [[group[end:], keys[end:], n[end:]]], size - end
+        if size:
+            _, keys, n = map(np.concatenate, zip(*held, strict=True))
+            yield shard(keys, n)
+
+    group = F.shiftright(ending(SHORT + 2), 8).alias("group")
+    return (
+        windows.select(group, "key", "n").repartition(partitions_of(windows.sparkSession), "group").sortWithinPartitions("group")
+        .mapInArrow(run, "key long, n long, score double"))
+
+
+def _most_frequent(counts: DataFrame, value: str, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values of all rows above the count ``n`` that leaves at most ``limit`` of them."""
     per_count = counts.groupBy("n").count().orderBy(F.desc("n")).limit(limit)
     least, rows = None, 0
     for n, size in per_count.toLocalIterator():
@@ -179,10 +228,10 @@ def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarra
         if rows > limit:
             break
         least = n
-    table = counts.where(F.col("n") >= (least if least is not None else 1 << 62)).select("key", "n").toArrow()
-    keys, n = (table.column(i).to_numpy() for i in (0, 1))
+    table = counts.where(F.col("n") >= (least if least is not None else 1 << 62)).select("key", value).toArrow()
+    keys, values = (table.column(i).to_numpy() for i in (0, 1))
     order = np.argsort(keys)
-    return keys[order], n[order]
+    return keys[order], values[order]
 
 
 def score(docs: DataFrame, held_out) -> DataFrame:
@@ -193,24 +242,29 @@ def score(docs: DataFrame, held_out) -> DataFrame:
     text has only its end.  Repeated rows stay repeated.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), held_out.alias("held_out"))
-    counts = saved(corpus_counts(docs.where("not held_out")))
+    counts = saved(corpus_counts(docs))
     words = counts.where(F.col("kind") == _WORD).select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    keys, n = _most_frequent(words, FREQUENT_WORDS)
-    windows, seen = _most_frequent(counts.where(F.col("kind") == _BYTES), MODEL_ENTRIES)
-    model = model_levels(windows.view(np.uint64), seen)
-    shared = docs.sparkSession.sparkContext.broadcast((keys, n, model))
+    windows = saved(window_scores(counts.where(F.col("kind") == _BYTES).select("key", "n")))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (*_most_frequent(words, "n", FREQUENT_WORDS), *_most_frequent(windows, "score", FREQUENT_WINDOWS)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, n, model = shared.value
+        keys, n, scored_windows, window_score = shared.value
         for batch in slices(batches, 1000):
             number: dict[bytes, int] = {END: 0}
             codes, sizes = [], []
             texts = [(text or b"").lower().split() for text in utf8(batch.column(3))]
-            scores = np.zeros(len(texts))
-            for windows, text in byte_windows(texts):
-                distinct_windows, place = np.unique(windows, return_inverse=True)
-                scores += np.bincount(text, log10_of(model, distinct_windows)[place], len(texts))
+            scores, left, left_of = np.zeros(len(texts)), [], []
+            for packed, text in byte_windows(texts):
+                different, again = np.unique(packed.view(np.int64), return_inverse=True)
+                place, frequent = _find(scored_windows, different)
+                score_of = np.where(frequent, window_score[place] if len(window_score) else 0.0, 0.0)
+                scores += np.bincount(text, score_of[again], len(texts))
+                missing = ~frequent[again]
+                left.append(packed[missing].view(np.int64))
+                left_of.append(text[missing])
+            left_ends = np.r_[0, np.cumsum(np.bincount(np.concatenate(left_of), minlength=len(texts)))].astype(np.int32)
             for words in texts:
                 found = [number.setdefault(word, len(number)) for word in words]
                 codes.append(np.array([*found, 0], np.int64))
@@ -226,19 +280,23 @@ def score(docs: DataFrame, held_out) -> DataFrame:
             yield pa.record_batch(
                 [*(batch.column(i) for i in range(3)), pa.array(sizes, pa.int64()), pa.array(per_text(frequent.astype(np.int64))),
                  pa.array(per_text(base)), pa.array(scores),
-                 pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(hashes[code[rare]]))],
-                ["row", "doc_id", "held_out", "n_tokens", "known", "base", "score", "rare"])
+                 pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(hashes[code[rare]])),
+                 pa.ListArray.from_arrays(pa.array(left_ends), pa.array(np.concatenate(left)))],
+                ["row", "doc_id", "held_out", "n_tokens", "known", "base", "score", "rare", "windows"])
 
     scored = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "held_out", "text").mapInArrow(
-        run, "row long, doc_id long, held_out boolean, n_tokens long, known long, base double, score double, rare array<long>"))
+        run, "row long, doc_id long, held_out boolean, n_tokens long, known long, base double, score double, rare array<long>, windows array<long>"))
     rest = (
         scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row")
         .agg(F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_base")))
+    rest_windows = (
+        scored.select("row", F.explode("windows").alias("key")).join(windows, "key").groupBy("row").agg(F.sum("score").alias("rare_score")))
     scale = F.log10(F.lit(total + SMOOTHING * (distinct + 1)))
-    return scored.drop("rare").join(rest, "row", "left").select(
+    return scored.drop("rare", "windows").join(rest, "row", "left").join(rest_windows, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
 
 
 def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
