@@ -4,7 +4,9 @@ A window is a run of 20 words.  Windows that occur anywhere else must meet in on
 so each is filed under its anchor: the smallest hash of the five-word runs inside it,
 which depends on nothing but the window's words.  Neighbouring windows mostly share an
 anchor and travel as one fragment of text, and only fragments whose anchor occurs more
-than once travel at all.
+than once travel at all.  Tasks send one of equal fragments and mark the later ones at
+once, so a passage that many documents share does not gather in one shard.  An anchor with
+many different fragments is split: its windows are filed one by one under their own hash.
 
 A shard lays its fragments out in document order and builds an FM-index over them: the
 Burrows-Wheeler transform of the words, stored in a wavelet matrix of packed bits.  The
@@ -30,6 +32,11 @@ WINDOW = 20
 RUN = 5
 #: Words of one shard, about.  A shard ends where an anchor's fragments end.
 SHARD_WORDS = 400_000
+#: Different fragments of an anchor, about, from which it is split; one of ``SAMPLE`` documents is looked at for this.
+CROWDED = 1024
+SAMPLE = 16
+#: Different fragments that a task holds to find equal ones before it sends them.
+HELD_FRAGMENTS = 100_000
 
 
 class WaveletMatrix:
@@ -141,8 +148,12 @@ def repeated_windows(fragments: list[list[int]], order: list[tuple], size: int)
                 yield int(hit[part[0]]), window[part]
 
 
-def _anchored(keys: pa.Array, texts: list[bytes | None], hashes: Memo, size: int) -> pa.RecordBatch:
-    """(anchor, key, start, n): runs of windows of each text that share an anchor."""
+def _anchored(keys: pa.Array, texts: list[bytes | None], hashes: Memo, size: int, crowded: np.ndarray) -> pa.RecordBatch:
+    """(filed, anchor, key, start, n, content): runs of windows of each text that share an anchor.
+
+    ``filed`` is the anchor for the first two runs that have it.  The others are repeated
+    for sure and need not meet them, so they are spread.  ``content`` tells different runs apart.
+    """
     words = [np.fromiter(map(hashes.__getitem__, text.split()), np.uint64) if text else np.empty(0, np.uint64) for text in texts]
     counts = np.array([len(w) for w in words])
     flat = np.concatenate([*words, np.zeros(size, np.uint64)])
@@ -165,35 +176,61 @@ def _anchored(keys: pa.Array, texts: list[bytes | None], hashes: Memo, size: int
     at = begins[owner] + start
     # Windows with their anchor in the same place form one fragment, so equal windows are always in different ones.
     anchor, place = lowest[at], place[at]
-    cut = np.flatnonzero(np.diff(place, prepend=-1))
+    own = np.isin(anchor, crowded)
+
+    def whole(starts: np.ndarray) -> np.ndarray:
+        """Hash of all words of a window."""
+        value = np.zeros(len(starts), np.uint64)
+        for i in [*range(0, size - RUN, RUN), size - RUN]:
+            value = (value ^ value >> np.uint64(31)) * np.uint64(0x94D049BB133111EB) + grams[starts + i]
+        return value ^ value >> np.uint64(31)
+
+    cut = np.flatnonzero((np.diff(place, prepend=-1) != 0) | own)
     n = np.diff(np.r_[cut, len(anchor)])
-    return pa.record_batch([pa.array(anchor[cut].view(np.int64)), keys.take(pa.array(owner[cut])),
-                            pa.array(start[cut].astype(np.int32)), pa.array(n.astype(np.int32))], ["anchor", "key", "start", "n"])
+    anchor, first = anchor[cut], whole(at[cut])
+    anchor = np.where(own[cut], first, anchor)
+    content = first * np.uint64(3) + whole(at[cut + n - 1])
+    order = np.argsort(anchor, kind="stable")
+    third = np.zeros(len(anchor), bool)
+    third[order[2:]] = anchor[order[2:]] == anchor[order[:-2]]
+    filed = np.where(third, content + np.arange(len(anchor), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15), anchor)
+    return pa.record_batch([pa.array(filed.view(np.int64)), pa.array(anchor.view(np.int64)), keys.take(pa.array(owner[cut])),
+                            pa.array(start[cut].astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(content.view(np.int64))],
+                           ["filed", "anchor", "key", "start", "n", "content"])
 
 
-_FRAGMENT = "anchor long, key long, start int, n int"
+_FRAGMENT = "filed long, anchor long, key long, start int, n int, content long"
 
 
-def _anchors(size: int):
+def _anchors(size: int, crowded: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Memo(xxhash.xxh64_intdigest, 300_000)
         for batch in slices(batches, 1000):
-            yield _anchored(batch.column(0), utf8(batch.column(1)), hashes, size)
+            yield _anchored(batch.column(0), utf8(batch.column(1)), hashes, size, crowded)
 
     return run
 
 
+def _crowded(rows: DataFrame, size: int) -> np.ndarray:
+    """Anchors with many different fragments, by a sample.  What is split changes no result."""
+    runs = rows.where(F.pmod("key", F.lit(SAMPLE)) == 0).select("key", "text").mapInArrow(_anchors(size, np.empty(0, np.uint64)), _FRAGMENT)
+    table = (
+        runs.select("anchor", "content").distinct().groupBy("anchor").count()
+        .where(F.col("count") >= max(2, CROWDED // SAMPLE)).select("anchor").toArrow())
+    return np.sort(table.column(0).to_numpy().view(np.uint64))
+
+
 def _only_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose first column equals that of a neighbour; rows come sorted by it."""
+    """Rows whose first column equals that of a neighbour, and those not filed under their anchor; rows come sorted by the first column."""
     held = None
     for batch in batches:
         if batch.num_rows:
             held = batch if held is None else pa.concat_batches([held, batch])
             keys = held.column(0).to_numpy()
-            same = np.r_[False, keys[1:] == keys[:-1]]
+            same, spread = np.r_[False, keys[1:] == keys[:-1]], keys != held.column(1).to_numpy()
             # The last row waits for its next neighbour; the one before it stays to compare with.
-            yield held.slice(0, len(keys) - 1).filter(pa.array((same | np.r_[same[1:], False])[:-1]))
-            held = _marked(held, bool(same[-1]))
+            yield held.slice(0, len(keys) - 1).filter(pa.array((same | np.r_[same[1:], False] | spread)[:-1]))
+            held = _marked(held, bool(same[-1] or spread[-1]))
     if held is not None and held.num_rows > 1:
         yield held.slice(1)
 
@@ -203,39 +240,61 @@ def _marked(batch: pa.RecordBatch, repeated: bool) -> pa.RecordBatch:
     return pa.concat_batches([last, last]) if repeated else last
 
 
+def _place(row: tuple) -> tuple[int, int]:
+    """Where a fragment starts; a null id counts as the largest."""
+    return (1 << 63) - 1 if row[2] is None else row[2], row[3]
+
+
+_TEXT_FRAGMENT = pa.schema([("anchor", pa.int64()), ("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()),
+                            ("words", pa.binary()), ("n", pa.int32())])
+
+
 def _cut_out(size: int):
-    """The text of each candidate fragment of a document."""
+    """The text of each candidate fragment, once for equal ones of a task; the later ones come without text, filed under their document."""
+
+    def rows(found: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*found, strict=True)) or [()] * len(_TEXT_FRAGMENT)
+        return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _TEXT_FRAGMENT, strict=True)], schema=_TEXT_FRAGMENT)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first: dict[bytes, tuple] = {}
         for batch in slices(batches, 200):
             out = []
             for key, doc_id, text, runs in zip(*(batch.column(i).to_pylist() for i in (0, 1)), utf8(batch.column(2)),
                                                batch.column(3).to_pylist(), strict=True):
                 words = text.split()
-                out.extend((r["anchor"], key, doc_id, r["start"], b" ".join(words[r["start"] : r["start"] + r["n"] + size - 1]))
-                           for r in runs)
-            columns = list(zip(*out, strict=True)) or [()] * 5
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                  ["anchor", "key", "doc_id", "start", "words"])
+                for r in runs:
+                    row = (r["anchor"], key, doc_id, r["start"], b" ".join(words[r["start"] : r["start"] + r["n"] + size - 1]), r["n"])
+                    other = first.setdefault(row[4], row)
+                    if other is row:
+                        continue
+                    if _place(row) < _place(other):
+                        first[row[4]], row, other = row, other, row
+                    if _place(other) < _place(row):
+                        out.append((row[1], *row[1:4], None, row[5]))
+                    elif key != other[1]:
+                        out.append(row)
+                if len(first) >= HELD_FRAGMENTS:
+                    yield rows(list(first.values()))
+                    first.clear()
+            yield rows(out)
+        yield rows(list(first.values()))
 
     return run
 
 
 def _searched(size: int):
-    """Repeated windows of the fragments of a partition, shard by shard; rows come sorted by anchor."""
+    """Repeated windows of the fragments of a partition, shard by shard; rows come sorted by anchor.  Those without text are known to be repeated."""
 
     def shard(rows: list[tuple]) -> pa.RecordBatch:
-        # A null id counts as the largest.
-        place = lambda r: ((1 << 63) - 1 if r[2] is None else r[2], r[3])
-        rows.sort(key=place)
+        rows.sort(key=_place)
         # Only the first of equal fragments is indexed; the later ones go whole.
         first: dict[bytes, tuple] = {}
-        out = [(r[1], r[3], r[4].count(b" ") + 2 - size) for r in rows if place(first.setdefault(r[4], r)) < place(r)]
+        out = [(r[1], r[3], r[4].count(b" ") + 2 - size) for r in rows if _place(first.setdefault(r[4], r)) < _place(r)]
         rows = list(first.values())
         number: dict[bytes, int] = {}
         texts = [[number.setdefault(w, len(number) + 1) for w in r[4].split()] for r in rows]
-        out += [(rows[i][1], rows[i][3] + int(run[0]), len(run)) for i, found in repeated_windows(texts, list(map(place, rows)), size)
+        out += [(rows[i][1], rows[i][3] + int(run[0]), len(run)) for i, found in repeated_windows(texts, list(map(_place, rows)), size)
                 for run in np.split(found, np.flatnonzero(np.diff(found) != 1) + 1)]
         columns = list(zip(*out, strict=True)) or [()] * 3
         return pa.record_batch([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int32(), pa.int32()], strict=True)],
@@ -244,7 +303,9 @@ def _searched(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, words = [], 0
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            marked = batch.column(4).is_null()
+            yield batch.filter(marked).select(["key", "start", "n"])
+            for row in zip(*(c.to_pylist() for c in batch.filter(batch.column(4).is_valid()).columns), strict=True):
                 if words >= SHARD_WORDS and row[0] != rows[-1][0]:
                     yield shard(rows)
                     rows, words = [], 0
@@ -291,11 +352,11 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     rows = docs.select(F.xxhash64("doc_id", text).alias("key"), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     n = partitions_of(spark)
     runs = (
-        rows.select("key", "text").mapInArrow(_anchors(size), _FRAGMENT)
-        .repartition(n, "anchor").sortWithinPartitions("anchor").mapInArrow(_only_repeated, _FRAGMENT)
+        rows.select("key", "text").mapInArrow(_anchors(size, _crowded(rows, size)), _FRAGMENT).drop("content")
+        .repartition(n, "filed").sortWithinPartitions("filed").mapInArrow(_only_repeated, "filed long, anchor long, key long, start int, n int")
         .groupBy("key").agg(F.collect_set(F.struct("anchor", "start", "n")).alias("runs")))
     fragments = rows.join(runs, "key").select("key", "doc_id", "text", "runs").mapInArrow(
-        _cut_out(size), "anchor long, key long, doc_id long, start int, words binary")
+        _cut_out(size), "anchor long, key long, doc_id long, start int, words binary, n int")
     repeats = (
         fragments.repartition(n, "anchor").sortWithinPartitions("anchor").mapInArrow(_searched(size), "key long, start int, n int")
         .groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("runs")))
