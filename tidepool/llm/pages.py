@@ -7,15 +7,14 @@ class, id or role says so) are left out as they pass by.
 
 Of the remaining lines, the ratio of text to tags is smoothed with a Gaussian kernel,
 so short paragraphs between long ones count as content, and lines above the standard
-deviation form the content cluster.  The smallest element that encloses nearly all of
-the cluster's text is the article; an ``article`` or ``main`` element around it is
-preferred.  All lines in it are returned, whatever their own ratio.
+deviation form the content cluster.  The smallest element that encloses the whole cluster
+is the article, or the outermost ``article`` or ``main`` element around it, if there is
+one.  All lines in it are returned, whatever their own ratio.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -185,19 +184,15 @@ def main_text(page: str | None) -> str:
         return ""
     parser = LineParser()
     parser.feed(page)
-    # A row of list items that are nothing but links is a menu, whatever encloses it.
-    lines = [line for line in parser.finish() if not (line.kind == "li" and line.linked >= len(line.text.replace(" ", "")))]
+    # List items that are nothing but links are a menu, unless they are part of an article.
+    lines = [line for line in parser.finish() if not parser.articles.isdisjoint(line.inside)
+             or not (line.kind == "li" and line.linked >= len(line.text.replace(" ", "")))]
     if not lines:
         return ""
     content = content_lines(lines)
-    held: Counter[int] = Counter()
-    for line, good in zip(lines, content, strict=True):
-        if good:
-            held.update(dict.fromkeys(line.inside, len(line.text)))
-    total = sum(len(line.text) for line, good in zip(lines, content, strict=True) if good)
-    articles = [n for n in parser.articles if held[n] >= total / 2]
-    wide = [n for n, size in held.items() if size >= 0.9 * total]
-    region = max(articles) if articles else max(wide, default=None)
+    around = set.intersection(*(set(line.inside) for line, good in zip(lines, content, strict=True) if good))
+    # Elements are numbered as they open, so the outermost has the lowest number.
+    region = min(around & parser.articles, default=max(around, default=None))
     if region is None:
         return "\n\n".join(line.text for line in lines)
     first = next(i for i, line in enumerate(lines) if region in line.inside)
