@@ -105,24 +105,37 @@ def test_history_times_do_not_decrease(employees):
     assert stamps == sorted(stamps) and all(isinstance(s, dt.datetime) for s in stamps)
 
 
-def test_update_rewrites_only_files_with_matching_rows(spark, scratch):
+def test_every_change_is_one_snapshot_and_old_versions_stay(spark, scratch):
     df = spark.range(0, 800).repartition(8, "id").withColumn("v", F.lit(0))
-    table = VersionedTable.create(spark, f"{scratch}/cow", df)
-    target_file = table.read().where("id = 5").select(F.col("_metadata.file_path")).first()[0]
-    before = {r.path for r in table.files().collect()}
-    table.update(F.col("id") == 5, {"v": F.lit(1)})
-    after = {r.path for r in table.files().collect()}
-    assert len(before - after) == 1 and len(after - before) == 1
-    assert target_file.rsplit("/", 1)[1] in {p.rsplit("/", 1)[1] for p in before - after}
-    rows = {r.id: r.v for r in table.read().collect()}
-    assert len(rows) == 800 and rows[5] == 1 and sum(rows.values()) == 1
-    assert table.history().orderBy("version").collect()[-1].num_rows == 800
-    table.delete(F.col("id") >= 790)
-    assert table.read().count() == 790 and table.detail().first().num_rows == 790
-    table.update(F.col("id") < 0, {"v": F.lit(9)})  # matches nothing: nothing is rewritten
-    assert {r.path for r in table.files().collect()} == {r.path for r in table.refresh().files().collect()}
-    assert table.read().count() == 790
-
+    table = VersionedTable.create(spark, f"{scratch}/people", df)
+    table.update("id = 5", {"v": F.lit(1)})
+    table.delete("id < 5")
+    assert [len(table.segments(v)) for v in range(3)] == [1, 1, 1]
+    assert [table.read(v).count() for v in range(3)] == [800, 800, 795]
+    assert [table.read(v).where("v = 1").count() for v in range(3)] == [0, 1, 1]
+    assert [tuple(r) for r in table.history().orderBy("version").select("num_rows", "rows_added").collect()] == [
+        (800, 800), (800, 800), (795, 795)]
+
+
+def test_row_changes_tell_updates_from_deletes_and_inserts(spark, employees):
+    employees.update("name LIKE 'A%'", {"salary": F.lit(None)})
+    employees.delete("id = 5")
+    employees.commit(spark.createDataFrame([(9, "Ivo", 1.0), (2, "Bodil", 2250.5)], "id int, name string, salary double"), "WRITE", mode="append")
+    found = sorted((r.version, r.id, r.change, r.salary) for r in employees.row_changes(["id"], 1, 3).collect())
+    assert found == [
+        (1, 1, "update_postimage", None), (1, 1, "update_preimage", 1800.0),
+        (1, 5, "update_postimage", None), (1, 5, "update_preimage", 1500.0),
+        (2, 5, "delete", None), (3, 2, "insert", 2250.5), (3, 9, "insert", 1.0)]
+
+
+def test_a_replayed_batch_commits_nothing(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/stream")
+    rows = spark.range(3)
+    assert [table.commit_batch(rows, 7), table.commit_batch(rows, 7), table.commit_batch(rows.limit(1), 8)] == [0, None, 1]
+    assert VersionedTable(spark, table.path).commit_batch(rows, 8) is None
+    history = table.history().orderBy("version").select("operation", "batch", "rows_added", "num_rows").collect()
+    assert [tuple(r) for r in history] == [("STREAMING UPDATE", 7, 3, 3), ("STREAMING UPDATE", 8, 1, 4)]
+    assert table.read(0).count() == 3 and table.read().count() == 4
 
 def test_dropped_managed_table_loses_files_and_cannot_be_read(spark, scratch):
     from tidepool.tables import catalog

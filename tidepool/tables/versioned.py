@@ -2,25 +2,24 @@
 
 Layout under the table folder:
 
-- ``data/seg-<version>-<id>/``: Parquet files written by one commit (a segment).
+- ``data/seg-<version>-<id>/``: the Parquet snapshot written by one commit.
 - ``_history/``: one small Parquet file per commit with the version number, time,
-  operation, row count, schema and the list of segments that make up the version.
+  operation, row counts, schema and the snapshot folders that make up the version.
 
-A version is the union of its segments.  An overwrite writes one new segment; an
-append reuses the previous segments and adds one, so appends never rewrite old
-data.  The highest version in the history is the current one.  Changes (update,
-delete, merge) are computed from the current version by the pure functions of
-``tidepool.operators.changes`` and written as a new segment, so a job never
-overwrites files it is reading.
+Updates, deletes and merges are plain Spark queries over the current version (see
+``tidepool.operators.changes``) whose whole result is written as the next snapshot.  An
+append adds a folder to those of the version before it, and a restore lists the folders
+of the earlier version again, so neither copies old rows.  The highest version in the
+history is the current one, and a commit counts from the moment its history row is
+written.
 
-An update or delete rewrites only the data files that hold a matching row
-(copy-on-write at file level); a restore copies nothing and lists the earlier
-version's files again.
+A stream commits one version per micro-batch with ``commit_batch``; a batch delivered
+again commits nothing.
 
 Limits: one writer at a time, no isolation between concurrent writers.
 
 Expiry (``vacuum``) marks versions as expired so reading them fails, and removes
-the segment folders that this process itself wrote in this run.  Older segments
+the snapshot folders that this process itself wrote in this run.  Older folders
 of expired versions are listed in the result for the storage's own lifecycle
 rules, never removed by path.
 """
@@ -32,14 +31,14 @@ import json
 import math
 import time
 import uuid
-from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.operators import changes
-from tidepool.workspace import path_exists
+from tidepool.operators.diff import row_changes
+from tidepool.workspace import file_system, path_exists
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -51,6 +50,8 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("segments", T.ArrayType(T.StringType())),
         T.StructField("schema", T.StringType()),
         T.StructField("parameters", T.StringType()),
+        T.StructField("rows_added", T.LongType()),
+        T.StructField("batch", T.LongType()),
     ]
 )
 EXPIRED_SCHEMA = T.StructType(
@@ -63,7 +64,7 @@ DEFAULT_RETENTION_HOURS = 168
 #: Target size of files written by compaction and clustering.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# Segment folders written by this process, the only ones ``vacuum`` may remove.
+# Snapshot folders written by this process, the only ones ``vacuum`` may remove.
 _SEGMENTS_WRITTEN_HERE: set[str] = set()
 
 
@@ -148,17 +149,26 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(*row.segments)
 
     def history(self) -> DataFrame:
-        """One row per commit: version, timestamp, operation, mode, num_rows, parameters."""
+        """One row per commit: version, timestamp, operation, mode, num_rows, parameters, rows_added, batch.
+
+        ``rows_added`` counts the rows the commit itself wrote; ``batch`` is the number of
+        the micro-batch that a stream committed, null for other writes.
+        """
         return (
             self.spark.read.schema(HISTORY_SCHEMA)
             .parquet(self._history_path)
-            .select("version", "timestamp", "operation", "mode", "num_rows", "parameters")
+            .select("version", "timestamp", "operation", "mode", "num_rows", "parameters", "rows_added", "batch")
         )
 
     def segments(self, version: int | None = None) -> list[str]:
         row = self._commits()[-1] if version is None else self._commit_row(version)
         return list(row.segments)
 
+    def parameters(self, version: int | None = None) -> dict:
+        """What the commit of ``version`` recorded beside its rows."""
+        row = self._commits()[-1] if version is None else self._commit_row(version)
+        return json.loads(row.parameters)
+
     def files(self, version: int | None = None) -> DataFrame:
         """The data files of a version: path and length, listed without reading content."""
         return (
@@ -168,6 +178,18 @@ class VersionedTable:
             .select("path", "length", "modificationTime")
         )
 
+    def row_changes(self, keys: list[str], first: int, last: int) -> DataFrame:
+        """The rows that versions ``first`` to ``last`` changed, each against the version before it.
+
+        Returns version, change (``insert``, ``delete``, ``update_preimage`` or
+        ``update_postimage``) and the table's columns; see ``tidepool.operators.diff``.
+        """
+        feed = None
+        for version in range(first, last + 1):
+            changed = row_changes(self.read(version - 1), self.read(version), keys).withColumn("version", F.lit(version).cast("long"))
+            feed = changed if feed is None else feed.unionByName(changed)
+        return feed.select("version", "change", *self.read(last).columns)
+
     def detail(self) -> DataFrame:
         """format, num_files, size_in_bytes and num_rows of the current version."""
         row = self._commits()[-1]
@@ -188,9 +210,10 @@ class VersionedTable:
         _SEGMENTS_WRITTEN_HERE.add(segment)
         return segment, int(counter.get["n"])
 
-    def _append_history(self, version, operation, mode, num_rows, segments, schema, parameters, previous):
+    def _append_history(self, version, operation, mode, num_rows, segments, schema, parameters, previous, rows_added=0, batch=None):
         micros = max(time.time_ns() // 1000, 0 if previous is None else previous.micros or 0)
-        values = (version, _instant(micros), operation, mode, num_rows, segments, schema.json(), json.dumps(parameters or {}))
+        values = (version, _instant(micros), operation, mode, num_rows, segments, schema.json(),
+                  json.dumps(parameters or {}), rows_added, batch)
         self.spark.createDataFrame([values], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._history_path
         )
@@ -204,6 +227,7 @@ class VersionedTable:
         mode: str = "overwrite",
         parameters: dict | None = None,
         check_schema: bool = True,
+        batch: int | None = None,
     ) -> int:
         """Write ``df`` as the next version and record it; returns the version number.
 
@@ -225,15 +249,26 @@ class VersionedTable:
                 )
             df = df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, current.fields)])
             schema = current
-        segment, rows = self._write_segment(df, version)
+        segment, added = self._write_segment(df, version)
+        rows = added
         if mode == "append" and previous is not None:
             segments = list(previous.segments) + [segment]
             rows += previous.num_rows
         else:
             segments = [segment]
-        self._append_history(version, operation, mode, rows, segments, schema, parameters, previous)
+        self._append_history(version, operation, mode, rows, segments, schema, parameters, previous, added, batch)
         return version
 
+    def commit_batch(self, df: DataFrame, batch: int) -> int | None:
+        """Append the rows of one micro-batch as a version marked with its number.
+
+        Returns the new version, or None if the batch was committed before: a stream that
+        stopped between its write and its checkpoint delivers the batch again.
+        """
+        if any(row.batch == batch for row in self._commits()):
+            return None
+        return self.commit(df, "STREAMING UPDATE", mode="append", check_schema=self.exists(), batch=batch)
+
     @classmethod
     def create(cls, spark: SparkSession, path: str, df: DataFrame, operation: str = "WRITE") -> VersionedTable:
         """A new table at ``path`` whose version 0 holds ``df``."""
@@ -244,23 +279,19 @@ class VersionedTable:
         return table
 
     def update(self, condition, assignments: dict) -> int:
-        """Set columns on matching rows; only files holding a matching row are rewritten."""
-        return self._rewrite_matching(
-            condition,
-            lambda rows: changes.update_where(rows, condition, assignments),
-            "UPDATE",
-        )
+        """Set columns on the rows where ``condition`` is true."""
+        return self.commit(changes.update_where(self.read(), condition, assignments), "UPDATE", parameters={"predicate": str(condition)})
 
     def delete(self, condition) -> int:
-        """Remove matching rows; only files holding a matching row are rewritten."""
-        return self._rewrite_matching(condition, lambda rows: changes.delete_where(rows, condition), "DELETE")
+        """Remove the rows where ``condition`` is true."""
+        return self.commit(changes.delete_where(self.read(), condition), "DELETE", parameters={"predicate": str(condition)})
 
     def delete_all(self) -> int:
         return self.commit(changes.delete_all(self.read()), "DELETE", parameters={"predicate": "true"})
 
     def restore(self, version: int) -> int:
         """Make an earlier version current.  No data is copied: the new version lists
-        the earlier version's files."""
+        the earlier version's folders."""
         row = self._commit_row(version)
         if version in self._expired_versions():
             raise VersionExpiredError(f"version {version} of {self.path} was expired")
@@ -270,43 +301,6 @@ class VersionedTable:
                              schema, {"version": version}, previous)
         return previous.version + 1
 
-    def _rewrite_matching(self, condition, transform, operation: str) -> int:
-        """Copy-on-write at file level.
-
-        One scan of the predicate's columns finds the data files holding a matching
-        row.  Only those files are read, changed by ``transform`` and written as a new
-        segment; every other file stays part of the new version as it is.
-        """
-        previous = self._commits()[-1]
-        schema = T.StructType.fromJson(json.loads(previous.schema))
-        current = self.read()
-        cond = F.expr(condition) if isinstance(condition, str) else condition
-        hits = current.where(F.coalesce(cond, F.lit(False))).select(F.col("_metadata.file_path").alias("f"))
-        touched = sorted({r.f for r in hits.distinct().collect()})
-        version = previous.version + 1
-        parameters = {"predicate": str(condition), "files_rewritten": len(touched)}
-        if not touched:
-            self._append_history(version, operation, "overwrite", previous.num_rows, list(previous.segments),
-                                 schema, parameters, previous)
-            return version
-        touched_keys = {_path_key(f) for f in touched}
-        touched_dirs = {k.rsplit("/", 1)[0] for k in touched_keys}
-        entries = []
-        for entry in previous.segments:
-            key = _path_key(entry)
-            if key in touched_keys:
-                continue
-            if key in touched_dirs:
-                entries.extend(f for f in _data_files(self.spark, entry) if _path_key(f) not in touched_keys)
-            else:
-                entries.append(entry)
-        read_counter = Observation(f"rows_in_{uuid.uuid4().hex[:8]}")
-        source = self.spark.read.schema(schema).parquet(*touched).observe(read_counter, F.count(F.lit(1)).alias("n"))
-        segment, written = self._write_segment(transform(source).select(*schema.names), version)
-        rows = previous.num_rows - int(read_counter.get["n"]) + written
-        self._append_history(version, operation, "overwrite", rows, entries + [segment], schema, parameters, previous)
-        return version
-
     # Maintenance ---------------------------------------------------------------
 
     def _target_files(self, target_file_bytes: int) -> tuple[int, int]:
@@ -359,34 +353,17 @@ class VersionedTable:
         for older, newer in zip(commits, commits[1:]):
             if older.version not in already and newer.micros <= cutoff:
                 expire.append(older.version)
-        kept_keys = set()
-        for row in commits:
-            if row.version not in already and row.version not in expire:
-                kept_keys.update(_path_key(e) for e in row.segments)
+        kept = {e for row in commits if row.version not in already and row.version not in expire for e in row.segments}
         if expire:
             rows = [(v, _instant(now)) for v in expire]
             self.spark.createDataFrame(rows, EXPIRED_SCHEMA).coalesce(1).write.mode("append").parquet(
                 self._expired_path
             )
             self._expired_cache = already | set(expire)
-        candidates = sorted({e for row in commits if row.version in expire for e in row.segments})
         removed, left = [], []
-        for entry in candidates:
-            key = _path_key(entry)
-            if key in kept_keys:
-                continue
-            written_here = any(_path_key(seg) in (key, key.rsplit("/", 1)[0]) for seg in _SEGMENTS_WRITTEN_HERE)
-            inside = [k for k in kept_keys if k.startswith(key + "/")]
-            if inside:
-                # a folder partly reused by a kept version: only its unreferenced files go
-                targets = [f for f in _data_files(self.spark, entry) if _path_key(f) not in kept_keys]
-            else:
-                targets = [entry]
-            for target in targets:
-                if written_here and _remove_path(self.spark, target):
-                    removed.append(target)
-                else:
-                    left.append(target)
+        for folder in sorted({e for row in commits if row.version in expire for e in row.segments} - kept):
+            gone = folder in _SEGMENTS_WRITTEN_HERE and _remove_folder(self.spark, folder)
+            (removed if gone else left).append(folder)
         return {"expired_versions": expire, "removed_segments": removed, "left_segments": left}
 
     def readable(self, version: int) -> bool:
@@ -403,23 +380,7 @@ def _instant(micros: int) -> dt.datetime:
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
-def _path_key(path: str) -> str:
-    """A path without scheme and authority, decoded, for comparing file locations."""
-    return unquote(urlparse(path).path).rstrip("/")
-
-
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
-    """The Parquet data files directly inside ``folder``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [s.getPath() for s in fs.listStatus(hadoop_path)]
-    return [p.toString() for p in names if p.getName().endswith(".parquet") and not p.getName().startswith(("_", "."))]
-
-
-def _remove_path(spark: SparkSession, folder: str) -> bool:
-    """Delete a segment folder or data file this process wrote, through the Hadoop file system API."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _remove_folder(spark: SparkSession, folder: str) -> bool:
+    """Delete a snapshot folder that this process wrote, through the Hadoop file system API."""
+    fs, hadoop_path = file_system(spark, folder)
     return bool(fs.delete(hadoop_path, True))
