@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 import json
 
 from pyspark.sql import functions as F
 
+from tidepool.functions import json_profile
 from tidepool.functions import email, json_profile, order_lines, timeparts
 from tidepool.plans.customers import rescue_parse
 
@@ -136,3 +139,12 @@ def test_profiles_with_trailing_text_are_invalid(spark):
                      json_profile.parse_like_sample("profile").alias("p")).collect()
     assert [r.n for r in rows] == ["A", None, None, None, None, None]
     assert [r.p is not None for r in rows] == [True, False, False, False, False, False]
+
+
+@pytest.mark.parametrize("tail", ["]}", "]}]}", "]]", "]}]]", '],"e":[1', "],[1", ",1", " x", "}"])
+def test_text_that_closes_its_surroundings_is_invalid(spark, tail):
+    # A made-up profile with text after its end.
+    rows = spark.createDataFrame([('{"first_name":"Ann","extra":1}' + tail,)], "p string")
+    fields = [json_profile.json_path("p", "$.first_name"), json_profile.parse_like_sample("p"), json_profile.rescued_fields("p"),
+              json_profile.declared_field("p", "first_name", "string")]
+    assert tuple(rows.select(*fields).first()) == (None,) * 4

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import time
 
@@ -10,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tidepool.tables.catalog import TableDeclaration, declare_table
+from tidepool.tables.catalog import TableDeclaration, declare_table, replace_table
+from tidepool.tables.parts import PartedTable
 from tidepool.tables.versioned import RetentionGuardError, VersionedTable, VersionExpiredError
 
 # Six employees made up for the tests; two names start with A.
@@ -173,3 +175,34 @@ def test_replacing_a_declared_table_replaces_its_schema(spark, scratch):
     assert described["b"].comment == "label" and "description=new" in described["Table Properties"].data_type
     assert described["Location"].data_type.endswith(f"{scratch}/t")
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_a_table_is_replaced_while_it_is_read(spark):
+    name = "replaced_while_read"
+    spark.createDataFrame([(1, "a b"), (2, None)], "id int, words string").write.saveAsTable(name)
+    old = replace_table(spark, name, spark.table(name).selectExpr("id", "size(split(words, ' ')) AS n"))
+    assert spark.table(name).dtypes == [("id", "int"), ("n", "int")] and spark.table(name).count() == 2
+    assert spark.table(old).columns == ["id", "words"]
+    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"DROP TABLE {old}")
+
+
+def test_only_small_parts_are_merged(spark, scratch):
+    table = PartedTable(spark, f"{scratch}/daily", "day")
+    # Day 1 has two small parts and a large one, day 2 one small part, no day two small ones.
+    sizes = [("2026-01-01", 1, 3), ("2026-01-01", 2, 4), ("2026-01-01", 3, 50), ("2026-01-02", 1, 2), (None, 1, 1), (None, 2, 1)]
+    rows = [(day, part, i) for day, part, n in sizes for i in range(n)]
+    table.append(spark.createDataFrame(rows, "d string, part int, v int").selectExpr("CAST(d AS DATE) AS day", "part", "v"), F.col("part"))
+    content = sorted(map(str, table.read().collect()))
+
+    def files():
+        return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{table.path}/data/**/*.parquet", recursive=True)}
+
+    before = files()
+    report = {(str(r.day), int(r.label)): (r.num_rows, r.rewritten) for r in table.compact(10).collect()}
+    assert report == {("2026-01-01", 1): (3, True), ("2026-01-01", 2): (4, True), ("2026-01-01", 3): (50, False),
+                      ("2026-01-02", 1): (2, False), ("None", 1): (1, True), ("None", 2): (1, True)}
+    after = files()
+    assert len(before) == 6 and len(after) == 8 and before.items() <= after.items()
+    assert sorted(map(str, table.read().collect())) == content and table.parts.read().count() == 4
+    assert not any(r.rewritten for r in table.compact(10).collect()) and files() == after

@@ -41,10 +41,13 @@ def as_variant(text: Column | str) -> Column:
     """The JSON text as a VARIANT; null when it is null or not valid JSON.
 
     The parser stops after the first value it reads.  Inside an array it has to read on,
-    so text that goes on after its value is found out.
+    so text that goes on after its value is found out.  Such text could close the array and
+    what is around it by itself, so it is read in two surroundings that close differently.
     """
-    listed = F.try_parse_json(F.concat(F.lit('{"d":['), _col(text), F.lit("]}")))
-    return F.when(F.try_variant_get(listed, "$.d[1]", "variant").isNull(), F.try_variant_get(listed, "$.d[0]", "variant"))
+    in_object = F.try_parse_json(F.concat(F.lit('{"d":['), _col(text), F.lit("]}")))
+    in_array = F.try_parse_json(F.concat(F.lit("[["), _col(text), F.lit("]]")))
+    alone = F.try_variant_get(in_object, "$.d[1]", "variant").isNull() & in_array.isNotNull()
+    return F.when(alone, F.try_variant_get(in_object, "$.d[0]", "variant"))
 
 
 def json_path(text: Column | str, path: str, type_: str = "string") -> Column:

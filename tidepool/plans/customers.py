@@ -15,6 +15,7 @@ from tidepool.functions.json_profile import (
 )
 from tidepool.operators.changes import merge
 from tidepool.plans.order_reports import order_lines
+from tidepool.tables import catalog
 from tidepool.tables.versioned import VersionedTable
 from tidepool.workspace import job_dir, read_table, unique_name
 
@@ -115,6 +116,22 @@ def _book_item(line):
     return F.struct(F.lit("book").alias("kind"), line["book_id"].alias("value"))
 
 
+def flat_customers(table: DataFrame) -> DataFrame:
+    """Customers with their profile spread into columns; a broken or missing profile gives nulls."""
+    return table.withColumn("p", parse_like_sample("profile")).select(
+        "customer_id", "email", "p.first_name", "p.last_name", "p.gender",
+        "p.address.street", "p.address.city", "p.address.country", "updated")
+
+
+def customers_table_reshape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged customers as a catalog table, replaced under its own name by the flat ones."""
+    name = f"{catalog.create_schema(spark, 'customers_reshape', job_dir(spark, 'customers_reshape'))}.customers"
+    updates = read_table(spark, data_dir, "customer_updates").select(*CUSTOMER_COLUMNS)
+    upsert_customers(customers(spark, data_dir), updates).write.saveAsTable(name)
+    catalog.replace_table(spark, name, flat_customers(spark.table(name)))
+    return spark.table(name)
+
+
 def customer_book_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: the distinct orders and the distinct books over all their orders.
 
@@ -212,6 +229,12 @@ SELECT i.customer_id, i.email, i.profile, i.updated
 FROM ins i WHERE i.customer_id NOT IN (SELECT customer_id FROM book_customers)
 """
 
+CUSTOMERS_TABLE_RESHAPE_SQL = f"""
+SELECT customer_id, email, p->>'$.first_name' AS first_name, p->>'$.last_name' AS last_name, p->>'$.gender' AS gender,
+       p->>'$.address.street' AS street, p->>'$.address.city' AS city, p->>'$.address.country' AS country, updated
+FROM (SELECT *, CASE WHEN json_valid(profile) THEN profile::JSON END AS p FROM ({CUSTOMERS_MERGE_UPSERT_SQL}))
+"""
+
 CUSTOMER_BOOK_SETS_SQL = """
 WITH o AS (
   SELECT customer_id, list_sort(list_distinct(list(order_id))) AS orders_set FROM book_orders GROUP BY customer_id),

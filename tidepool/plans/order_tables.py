@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidepool.functions.timeparts import utc_date
 from tidepool.plans.order_reports import old_and_new_orders
 from tidepool.tables import catalog
+from tidepool.tables.parts import PartedTable
 from tidepool.tables.versioned import VersionedTable
-from tidepool.workspace import job_dir, unique_name
+from tidepool.workspace import job_dir, read_table, unique_name
 
 
 def write_sequence(table_path: str, old: DataFrame, new: DataFrame) -> VersionedTable:
@@ -30,6 +33,18 @@ def orders_overwrite_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_sequence(f"{job_dir(spark, 'orders_overwrite_append')}/orders", old, new).read()
 
 
+def orders_compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders stored by day and landing, then the small files of each day merged.
+
+    A file is small if it holds fewer rows than the average one.
+    """
+    table = PartedTable(spark, f"{job_dir(spark, 'orders_compact_small_files')}/orders", "order_date")
+    orders = read_table(spark, data_dir, "book_orders").withColumn("order_date", utc_date("order_timestamp"))
+    table.append(orders, F.col("feed_file"))
+    average = table.parts.read().agg(F.avg("num_rows")).first()[0] or 0
+    return table.compact(average).select("order_date", F.col("label").cast("int").alias("landing"), "num_rows", "rewritten")
+
+
 def overwrite_with_extra_column(spark: SparkSession, table: str, rows_view: str) -> None:
     """``INSERT OVERWRITE`` carrying one extra column; Spark rejects it before writing."""
     spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT *, current_timestamp() FROM {rows_view}")
@@ -62,3 +77,10 @@ ORDERS_OVERWRITE_APPEND_SQL = (
     f"UNION ALL SELECT {_COLUMNS} FROM book_orders WHERE feed_file >= 7"
 )
 SCHEMA_MISMATCH_REJECT_SQL = f"SELECT {_COLUMNS} FROM book_orders WHERE feed_file <= 8"
+
+ORDERS_COMPACT_SMALL_FILES_SQL = """
+WITH f AS (SELECT date_trunc('day', epoch_ms(order_timestamp * 1000))::DATE AS order_date, feed_file AS landing, count(*) AS num_rows
+           FROM book_orders GROUP BY ALL),
+s AS (SELECT *, num_rows < (SELECT avg(num_rows) FROM f) AS small FROM f)
+SELECT order_date, landing, num_rows, small AND count(*) FILTER (WHERE small) OVER (PARTITION BY order_date) > 1 AS rewritten FROM s
+"""

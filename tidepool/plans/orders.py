@@ -64,6 +64,12 @@ def silver_from_lookup(orders: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def orders_without_customer(orders: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Orders that ``silver_orders`` leaves out only because their customer is not in the lookup."""
+    return orders.where((F.col("quantity") > 0) & F.col("customer_id").isNotNull()).join(
+        lookup, "customer_id", "left_anti").select(*ORDER_COLUMNS)
+
+
 def valid_order_number() -> F.Column:
     """The quality rule on orders: an order must carry an order_id."""
     return F.col("order_id").isNotNull()

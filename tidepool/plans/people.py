@@ -94,6 +94,11 @@ def people_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.history().select("version", "operation", "num_rows", "timestamp")
 
 
+def people_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Old and new values of every row that versions 1 to 4 updated or deleted."""
+    return change_sequence(spark, data_dir, "people_change_feed").row_changes(["id"], 1, 4)
+
+
 def people_table_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_sequence(spark, data_dir, "people_table_detail").detail()
 
@@ -192,3 +197,11 @@ PEOPLE_SALARY_RAISE_SQL = (
 )
 PEOPLE_AFTER_SEQUENCE_SQL = f"{PEOPLE_GENDER_UPDATE_SQL} WHERE {_KEEP_1960_SQL}"
 PEOPLE_VERSION_RESTORE_SQL = PEOPLE_GENDER_UPDATE_SQL
+
+_BORN = "birthDate < TIMESTAMPTZ '{}-01-01 00:00:00+00'"
+_VALUES = "id, firstName, middleName, lastName, {} AS gender, birthDate, ssn, salary FROM people WHERE"
+PEOPLE_CHANGE_FEED_SQL = " UNION ALL ".join(
+    [f"SELECT {v}::BIGINT AS version, 'update_{side}image' AS change, {_VALUES.format(repr(value))} gender = '{code}'"
+     for v, (code, word) in enumerate(GENDER_WORDS, 1) for side, value in (("pre", code), ("post", word))]
+    + [f"SELECT {v}::BIGINT AS version, 'delete' AS change, {_VALUES.format(_GENDER_SQL)} {_BORN.format(year)}{rest}"
+       for v, year, rest in ((3, 1955, ""), (4, 1960, f" AND NOT {_BORN.format(1955)}"))])

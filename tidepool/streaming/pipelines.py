@@ -63,6 +63,9 @@ class OrderPipeline:
     (JSON profiles to names and country), keeps the parsed lookup persisted for the
     run's micro-batches, and releases it when the run ends.  Bronze takes up to ``files_per_batch``
     landed files per micro-batch, oldest first (all available ones by default).
+
+    With ``keep_waiting``, orders that silver drops because their customer is unknown are
+    kept, and ``tidepool.streaming.waiting`` adds them once the customer has arrived.
     """
 
     spark: SparkSession
@@ -70,6 +73,7 @@ class OrderPipeline:
     root: str
     customers: Callable[[], DataFrame]
     files_per_batch: int | None = None
+    keep_waiting: bool = False
 
     @property
     def bronze(self) -> str:
@@ -83,6 +87,10 @@ class OrderPipeline:
     def gold(self) -> str:
         return f"{self.root}/gold"
 
+    @property
+    def unmatched(self) -> str:
+        return f"{self.root}/unmatched"
+
     def _checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
@@ -116,7 +124,12 @@ class OrderPipeline:
         try:
 
             def enrich(batch: DataFrame, batch_id: int) -> None:
-                write_batch(steps.silver_from_lookup(batch, lookup), silver, batch_id)
+                known = lookup
+                if self.keep_waiting and not write_batch(steps.orders_without_customer(batch, lookup), self.unmatched, batch_id):
+                    # A replayed batch: customers that have arrived since stay unknown to it, as their orders wait.
+                    waiting = self.spark.read.parquet(f"{self.unmatched}/batch_id={batch_id}").select("customer_id").distinct()
+                    known = lookup.join(waiting, "customer_id", "left_anti")
+                write_batch(steps.silver_from_lookup(batch, known), silver, batch_id)
 
             run_available(stream, self._checkpoint("silver"), lambda w: w.foreachBatch(enrich))
         finally:
