@@ -9,8 +9,8 @@ here" or "where must it be cut to fit a budget" are then answered from the table
 
 No piece of such a model continues after a space, so the table has two levels: the
 counts at the end of each space-led part, which are running sums of the parts' sizes,
-and those inside a part.  Sizes of parts come from the library, once per task for
-frequent ones; the inner level is solved where a question needs it.
+and those inside a part.  The pass runs once per task for each different part, whose
+size is then remembered; the counts inside it are solved again where a question needs them.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ class PrefixCounter:
             raise ValueError("a piece of this model goes on after a space or holds a line feed")
         self._longest = max(map(len, self._pieces))
         self._neighbours = Memo(self._are_neighbours, 1_000_000)
-        self._sizes = Memo(lambda part: len(plain.encode(part[1:])) or 1)
+        self._sizes = Memo(lambda part: self._solve(part)[-1])
 
     def _are_neighbours(self, pair: tuple[str, str]) -> bool:
         """Whether the two tokens stay as they are when their texts stand side by side.
