@@ -4,7 +4,11 @@ Every word enters with word and character inputs: how much more often it, and th
 character runs inside it, occur in toxic training texts than in clean ones.  Character
 runs recognise forms of a word that training never saw.  Two gated recurrent layers read
 a window of words from both ends, attention weighs the words, and a logistic unit scores
-the window.  Overlapping windows cover the whole text; its score is the highest one.
+the window.  A window starts at every word of the text, whose score is the highest one.
+
+Most words say nothing about toxicity and enter alike, as zeros, so many windows are equal.
+A hash of what the network would see, rolled along the text, finds them; each different
+window is scored once.
 
 The network is trained with numpy on the driver, on a bounded sample of labelled
 documents.  Labels belong to whole documents, so each gives the window that stands out
@@ -20,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -29,12 +34,20 @@ from tidepool.workspace import read_table
 
 #: Labelled documents of each class that training uses at most.
 SAMPLE_PER_CLASS = 2000
-WINDOW, STRIDE = 32, 24
+WINDOW = 32
 HIDDEN = 6
 INPUTS = 4
 THRESHOLD = 0.7
+#: Share of toxic windows in training.  The scores are chances of toxicity where about as many texts are toxic.
+TOXIC_SHARE = 0.1
+#: Different windows whose scores a task remembers.
+REMEMBERED = 1_000_000
 #: Documents in which a word or character run must occur in training to count.
 LEAST_DOCUMENTS = 3
+#: Items count if their share in toxic documents is e times that in clean ones, each 1.5 standard deviations to the worse.
+LEAST_LEANING, DEVIATIONS = 1.0, 1.5
+#: An odd number, for hashes that roll along a text.
+_BASE = 0x9E3779B97F4A7C15
 
 _TOKEN = re.compile(r"\w+")
 
@@ -44,10 +57,10 @@ def text_words(text: str | None) -> list[str]:
     return _TOKEN.findall((text or "").lower())
 
 
-def character_runs(word: str) -> set[str]:
+def character_runs(word: str) -> Iterator[str]:
     """Runs of 3 to 6 characters of a word, its two ends marked."""
-    marked = f"^{word[:40]}$"
-    return {marked[i : i + n] for n in (3, 4, 5, 6) for i in range(len(marked) - n + 1)}
+    marked = f"^{word}$"
+    return (marked[i : i + n] for n in (3, 4, 5, 6) for i in range(len(marked) - n + 1))
 
 
 def _leanings(toxic: Counter, clean: Counter, n_toxic: int, n_clean: int) -> dict[str, float]:
@@ -60,8 +73,9 @@ def _leanings(toxic: Counter, clean: Counter, n_toxic: int, n_clean: int) -> dic
     for item, n in toxic.items():
         if n >= LEAST_DOCUMENTS:
             other = clean[item]
-            low, high = (n - math.sqrt(n)) / (n_toxic + 1), (other + 1 + math.sqrt(other)) / (n_clean + 1)
-            if (value := math.log(low / high)) > 0.5:
+            low = (n - DEVIATIONS * math.sqrt(n)) / (n_toxic + 1)
+            high = (other + 1 + DEVIATIONS * math.sqrt(other)) / (n_clean + 1)
+            if (value := math.log(low / high)) > LEAST_LEANING:
                 found[item] = value
     return found
 
@@ -80,7 +94,7 @@ class WindowScorer:
 
     def inputs(self, word: str) -> tuple[float, ...]:
         """What the network sees of a word: its own leaning, and the highest, mean and number of those of its runs."""
-        leanings = [self.runs[r] for r in character_runs(word) if r in self.runs]
+        leanings = [self.runs[r] for r in {r for r in character_runs(word) if r in self.runs}]
         if not leanings:
             return (self.words.get(word, 0.0), 0.0, 0.0, 0.0)
         return (self.words.get(word, 0.0), max(leanings), sum(leanings) / len(leanings), math.log1p(len(leanings)))
@@ -165,11 +179,10 @@ class WindowScorer:
 
 
 def windows(codes: np.ndarray) -> np.ndarray:
-    """Overlapping windows over a text's word codes, padded with code 0; one window at least."""
-    starts = np.arange(0, max(1, len(codes) - WINDOW + STRIDE), STRIDE)
-    padded = np.zeros(int(starts[-1]) + WINDOW, np.int64)
+    """The windows that start at each word of a text, as rows of codes; a short text is one window, padded with code 0."""
+    padded = np.zeros(max(len(codes), WINDOW), codes.dtype)
     padded[: len(codes)] = codes
-    return padded[starts[:, None] + np.arange(WINDOW)]
+    return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)
 
 
 def fit(texts: list[str | None], labels: list[int]) -> WindowScorer:
@@ -178,7 +191,7 @@ def fit(texts: list[str | None], labels: list[int]) -> WindowScorer:
     fold = np.zeros(len(texts), int)
     for label in (0, 1):  # each half gets half of either class
         fold[labels == label] = np.arange((labels == label).sum()) % 2
-    runs = Memo(character_runs, 10_000)
+    runs = Memo(lambda word: set(character_runs(word)), 10_000)
     # Document counts by half, label, and kind (words, character runs).  Only what some toxic
     # documents share can matter, so clean ones are counted for that alone.
     counts = [[[Counter(), Counter()] for _ in range(2)] for _ in range(2)]
@@ -208,17 +221,16 @@ def fit(texts: list[str | None], labels: list[int]) -> WindowScorer:
     features, chosen = [np.zeros((1, INPUTS))], []
     for k, text in zip(fold, texts, strict=True):
         found = np.array([inputs[k][w] for w in ["", *text_words(text)]])
-        options = windows(np.arange(1, len(found)))
-        strength = found[:, 0] + found[:, 1]
-        best = options[np.argmax(strength[options].max(1) * 100 + strength[options].sum(1))]
+        strength = windows(found[1:, 0] + found[1:, 1])
+        best = windows(np.arange(1, len(found)))[np.argmax(strength.max(1) * 100 + strength.sum(1))]
         chosen.append(np.where(best > 0, np.arange(WINDOW) + 1 + (len(features) - 1) * WINDOW, 0))
         features.append(found[best])
     features = np.concatenate(features)
     if len(set(labels.tolist())) == 2:
-        # Both classes count alike, and a window of nothing is clean.
+        # A window of nothing is clean.
         toxic, clean = (np.flatnonzero(labels == y) for y in (1, 0))
         size = max(len(toxic), len(clean))
-        order = np.concatenate([np.resize(toxic, size), np.resize(clean, size)])
+        order = np.concatenate([np.resize(toxic, math.ceil(size * TOXIC_SHARE / (1 - TOXIC_SHARE))), np.resize(clean, size)])
         picked = np.concatenate([np.array(chosen)[order], np.zeros((size // 20 + 1, WINDOW), np.int64)])
         scorer.train(features, picked, np.r_[labels[order], np.zeros(size // 20 + 1)])
     else:
@@ -227,6 +239,40 @@ def fit(texts: list[str | None], labels: list[int]) -> WindowScorer:
     return scorer
 
 
+class TextScorer:
+    """Scores whole texts with a ``WindowScorer``, each different window once."""
+
+    def __init__(self, scorer: WindowScorer):
+        self.scorer = scorer
+        self._inputs = Memo(scorer.inputs, 300_000)
+        self._known: dict[int, float] = {}
+
+    def scores(self, texts: list[str | None]) -> np.ndarray:
+        """The highest score among all windows of each text."""
+        number: dict[tuple, int] = {(0.0,) * INPUTS: 0}  # words that the network cannot tell apart share a code
+        texts = [np.array([number.setdefault(self._inputs[w], len(number)) for w in text_words(text)], np.int64) for text in texts]
+        gap = np.zeros(WINDOW, np.int64)
+        codes = np.concatenate([part for text in texts for part in (text, gap)])
+        counts = np.array([max(1, len(text) - WINDOW + 1) for text in texts])
+        first = np.cumsum([0, *(len(text) + WINDOW for text in texts[:-1])])
+        starts = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+        marks = np.array([0 if k == 0 else xxhash.xxh64_intdigest(np.array(i).tobytes()) for i, k in number.items()], np.uint64)
+        up, down = (np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(codes), b, np.uint64)]) for b in (_BASE, pow(_BASE, -1, 2**64)))
+        sums = np.r_[np.uint64(0), np.add.accumulate(marks[codes] * up[:-1])]
+        keys, at, which = np.unique((sums[starts + WINDOW] - sums[starts]) * down[starts], return_index=True, return_inverse=True)
+        keys = keys.tolist()
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        new = [i for i, key in enumerate(keys) if key not in self._known]
+        tables = self.scorer.tables(np.array(list(number), np.float32))
+        for i in range(0, len(new), 2048):
+            part = new[i : i + 2048]
+            rows = codes[starts[at[part]][:, None] + np.arange(WINDOW)]
+            self._known.update(zip((keys[k] for k in part), self.scorer.forward(tables, rows).tolist(), strict=True))
+        return np.maximum.reduceat(np.array([self._known[key] for key in keys])[which], np.cumsum(counts) - counts)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> list[tuple[str | None, int]]:
     """Texts and labels of up to ``per_class`` documents of each class, in an order set by their ids' hashes."""
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -234,7 +280,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_
     for label in (0, 1):
         some = known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         ids = some if ids is None else ids.union(some)
-    rows = docs.join(F.broadcast(ids), "doc_id").groupBy("doc_id").agg(
+    rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").groupBy("doc_id").agg(
         F.min("text").alias("text"), F.first("toxic").alias("toxic"))
     return [(row.text, row.toxic) for row in rows.orderBy("doc_id").collect()]
 
@@ -248,18 +294,11 @@ def add_scores(docs: DataFrame, scorer: WindowScorer, column: str = "score") ->
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = shared.value
-        inputs = Memo(scorer.inputs, 300_000)
+        scorer = TextScorer(shared.value)
         for batch in slices(batches, 1000):
-            number: dict[str, int] = {"": 0}
-            options = [windows(np.array([number.setdefault(w, len(number)) for w in text_words(text)], np.int64))
-                       for text in batch.column(at).to_pylist()]
-            tables = scorer.tables(np.array([inputs[w] for w in number], np.float32))
-            owners = np.cumsum([0, *map(len, options)])
-            codes = np.concatenate(options)
-            found = np.concatenate([scorer.forward(tables, codes[i : i + 2048]) for i in range(0, len(codes), 2048)])
-            best = np.maximum.reduceat(found, owners[:-1])
-            yield pa.record_batch([*batch.columns, pa.array(best.astype(float))], [*batch.schema.names, column])
+            if batch.num_rows:
+                found = scorer.scores(batch.column(at).to_pylist())
+                yield pa.record_batch([*batch.columns, pa.array(found.astype(float))], [*batch.schema.names, column])
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(column, DoubleType())]))
 
