@@ -181,18 +181,19 @@ def pack(items: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_P
 
         return run
 
-    done, step = None, 0
+    done, step, stalled = None, 0, False
     n = items.count()
     while True:
         shards = max(1, round(n / shard_pieces))
         packed = saved(
             items.withColumn("shard", F.pmod("shard", F.lit(shards)))
-            .groupBy("shard").applyInPandas(packer(step, shards == 1), schema)
+            .groupBy("shard").applyInPandas(packer(step, shards == 1 or stalled), schema)
         )
         final = packed.where("not released").select(*columns, "sequence_id", "offset")
         done = final if done is None else done.union(final)
         items = packed.where("released").select(items.columns)
-        n = items.count()
+        before, n = n, items.count()
+        stalled = n >= before  # the next round then keeps what it packs, so the rounds come to an end
         step += 1
         if n == 0:
             return done
