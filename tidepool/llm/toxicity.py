@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidepool.llm.common import Memo, documents, remainder_of_id, slices
+from tidepool.llm.minhash import shingles
 from tidepool.workspace import read_table
 
 #: Labelled documents of each class that training uses at most.
@@ -40,6 +41,8 @@ INPUTS = 4
 THRESHOLD = 0.7
 #: Share of toxic windows in training.  The scores are chances of toxicity where about as many texts are toxic.
 TOXIC_SHARE = 0.1
+#: How many missed toxic texts are as bad as one rejected clean text, when the threshold is set.
+CLEAN_COST = 10
 #: Different windows whose scores a task remembers.
 REMEMBERED = 1_000_000
 #: Documents in which a word or character run must occur in training to count.
@@ -185,8 +188,42 @@ def windows(codes: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)
 
 
+def _log_odds(p):
+    p = np.clip(p, 1e-9, 1 - 1e-9)
+    return np.log(p / (1 - p))
+
+
+def best_cut(found: np.ndarray, labels: np.ndarray) -> float:
+    """Where to part toxic from clean, if rejecting a clean text is ``CLEAN_COST`` times as bad as missing a toxic one.
+
+    Of cuts that are equally good, the middle one.
+    """
+    order = np.sort(found)
+    cuts = np.r_[order[0] - 1, (order[1:] + order[:-1]) / 2, order[-1] + 1]
+    toxic, clean = np.sort(found[labels == 1]), np.sort(found[labels == 0])
+    cost = np.searchsorted(toxic, cuts) / len(toxic) + CLEAN_COST * (1 - np.searchsorted(clean, cuts) / len(clean))
+    good = cuts[cost <= cost.min() + 1e-9]
+    return (good[0] + good[-1]) / 2
+
+
+def without_copies(texts: list[str | None], labels: list[int]) -> tuple[list[str | None], list[int]]:
+    """The sample without near copies inside each class, whose words would seem to be typical of it.
+
+    A text goes if one of its four smallest shingle hashes is among those of an earlier one.
+    """
+    seen, kept = {}, []
+    for i, (text, label) in enumerate(zip(texts, labels, strict=True)):
+        smallest = shingles((text or "").encode())[:4].tolist()
+        known = seen.setdefault(label, set())
+        if known.isdisjoint(smallest):
+            kept.append(i)
+            known.update(smallest)
+    return [texts[i] for i in kept], [labels[i] for i in kept]
+
+
 def fit(texts: list[str | None], labels: list[int]) -> WindowScorer:
-    """A scorer trained on texts with labels 1 (toxic) and 0 (clean)."""
+    """A scorer trained on texts with labels 1 (toxic) and 0 (clean); near copies count once."""
+    texts, labels = without_copies(texts, labels)
     labels = np.array(labels, float)
     fold = np.zeros(len(texts), int)
     for label in (0, 1):  # each half gets half of either class
@@ -233,6 +270,8 @@ def fit(texts: list[str | None], labels: list[int]) -> WindowScorer:
         order = np.concatenate([np.resize(toxic, math.ceil(size * TOXIC_SHARE / (1 - TOXIC_SHARE))), np.resize(clean, size)])
         picked = np.concatenate([np.array(chosen)[order], np.zeros((size // 20 + 1, WINDOW), np.int64)])
         scorer.train(features, picked, np.r_[labels[order], np.zeros(size // 20 + 1)])
+        found = scorer.forward(scorer.tables(features), np.array(chosen))
+        scorer.weights["c"] = scorer.weights["c"] + _log_odds(THRESHOLD) - best_cut(_log_odds(found), labels)
     else:
         scorer.weights["c"] -= 5.0
         scorer.weights["o"] *= 0.0
