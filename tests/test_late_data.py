@@ -14,6 +14,7 @@ from tidepool.operators.history import change_history
 from tidepool.streaming.history import ChangeHistory
 from tidepool.streaming.pipelines import OrderPipeline
 from tidepool.streaming.repair import RepairableLoad
+from tidepool.streaming.restatements import SalesRestatements
 from tidepool.streaming.versions import VersionedIngest
 from tidepool.streaming.waiting import WaitingOrders
 
@@ -116,3 +117,25 @@ def test_every_landing_is_one_version_and_counts_once(spark, scratch):
     history = [tuple(r)[:5] for r in ingest.history().orderBy("version").collect()]
     assert history == [(v, "STREAMING UPDATE", b, n, total) for v, b, n, total in ((0, 1, 2, 2), (1, 2, 3, 5), (2, 3, 3, 8))]
     assert [ingest.table.read(v).count() for v in range(3)] == [2, 5, 8]
+
+
+def test_landings_restate_the_days_they_change(spark, scratch):
+    report = SalesRestatements(spark, f"{scratch}/landing", f"{scratch}/root")
+    day = 86400
+    deliveries = [
+        [("a", 0, 1), ("b", 5, 2), ("c", day, 4), ("c", day, 3), (None, day, 9), ("d", None, None)],
+        [("a", 0, 1), ("b", 5, 5)],  # one order again, one corrected
+        [("b", day, 5), ("d", None, 2)],  # an order moves to the next day
+    ]
+    for i, rows in enumerate(deliveries, 1):
+        frame = spark.createDataFrame(rows, "order_id string, order_timestamp bigint, quantity bigint")
+        land(frame, report.landing, f"orders-{i}.parquet")
+        report.run()
+    land(frame, report.landing, "again-3.parquet")
+    report.run()
+    first, second = dt.date(1970, 1, 1), dt.date(1970, 1, 2)
+    expected = {(1, first, 0, 2, 0, 3), (1, second, 0, 1, 0, 4), (1, None, 0, 1, 0, 0), (2, first, 2, 2, 3, 6),
+                (3, first, 2, 1, 6, 1), (3, second, 1, 2, 4, 9), (3, None, 1, 1, 0, 2)}
+    assert len(report.read_report().collect()) == 7 and {tuple(r) for r in report.read_report().collect()} == expected
+    report._apply(frame.withColumn("_landing", F.lit(3)), 2)  # the third micro-batch replayed
+    assert {tuple(r) for r in report.read_report().collect()} == expected

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators import cdc, changes, quality
+from tidepool.operators.asof import valid_at
 from tidepool.operators.dedupe import By, one_per_key
+from tidepool.plans.buyers import recommendations
 
 BOOK_CHANGE_SCHEMA = (
     "book_id string, title string, author string, category string, price double, "
@@ -171,3 +173,32 @@ def test_change_feed_fold_is_order_free_property(spark):
         )
 
     check()
+
+
+def test_events_meet_the_version_valid_at_their_time(spark):
+    def at(day, hour=0):
+        return dt.datetime(2026, 1, day, hour)
+
+    versions = spark.createDataFrame(
+        [("A", None, at(5), "a0"), ("A", at(5), at(5, 6), "a1"), ("A", at(5, 6), at(20), "a2"), ("A", at(28), None, "a3"), ("B", None, None, "b0")],
+        "id string, valid_from timestamp, valid_to timestamp, name string")
+    events = [(1, "A", at(1)), (2, "A", at(5)), (3, "A", at(5, 6)), (4, "A", at(19, 23)), (5, "A", at(20)), (6, "A", at(30)), (7, "B", at(12)),
+              (8, "C", at(12)), (9, None, at(12)), (10, "B", None), (10, "B", None)]
+    expected = [(1, "a0"), (2, "a1"), (3, "a2"), (4, "a2"), (5, None), (6, "a3"), (7, "b0"), (8, None), (9, None), (10, None), (10, None)]
+    frame = spark.createDataFrame(events, "n int, id string, time timestamp")
+    for days in (1, 7, 365):
+        rows = valid_at(frame, versions, "id", "time", period_days=days).collect()
+        assert sorted(((r.n, r.name) for r in rows), key=lambda r: r[0]) == expected
+        assert all(r.found == (r.name is not None) for r in rows)
+    assert valid_at(frame.limit(0), versions, "id", "time").collect() == []
+
+
+def test_recommendations_leave_out_owned_books(spark):
+    # Made-up orders: A and B sell together twice, A and C once.
+    orders = spark.createDataFrame(
+        [("o1", "C1", ["A", "B"]), ("o2", "C2", ["A", "B", "B"]), ("o3", "C3", ["A", "C", None]), ("o4", "C4", ["A"]), ("o5", None, ["C"])],
+        "order_id string, customer_id string, ids array<string>",
+    ).selectExpr("order_id", "customer_id", "transform(ids, x -> named_struct('book_id', x)) AS books")
+    found = sorted(map(tuple, recommendations(orders).collect()))
+    assert found == [("C1", 1, "C", 1), ("C2", 1, "C", 1), ("C3", 1, "B", 2), ("C4", 1, "B", 2), ("C4", 2, "C", 1)]
+    assert sorted(map(tuple, recommendations(orders, partners=1).collect())) == [("C3", 1, "B", 2), ("C4", 1, "B", 2)]

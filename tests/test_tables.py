@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.tables.catalog import TableDeclaration, declare_table, replace_table
+from tidepool.tables.erasure import erase_key, erase_rows
 from tidepool.tables.parts import PartedTable
 from tidepool.tables.versioned import RetentionGuardError, VersionedTable, VersionExpiredError
 
@@ -206,3 +207,27 @@ def test_only_small_parts_are_merged(spark, scratch):
     assert len(before) == 6 and len(after) == 8 and before.items() <= after.items()
     assert sorted(map(str, table.read().collect())) == content and table.parts.read().count() == 4
     assert not any(r.rewritten for r in table.compact(10).collect()) and files() == after
+
+
+def test_erased_keys_are_gone_from_every_version(spark, scratch):
+    # Made-up customers for the test.
+    rows = spark.createDataFrame([("C1", 1), ("C2", 2), ("C2", 3), (None, 4)], "id string, n int")
+    people = VersionedTable.create(spark, f"{scratch}/people", rows)
+    sales = VersionedTable.create(spark, f"{scratch}/sales", rows)
+    people.delete("n = 3")
+    requests = spark.createDataFrame([("C2",), ("C2",), ("C7",), (None,)], "id string")
+    assert (erase_rows(people, "id", requests), erase_key(sales, "id", requests)) == (1, 2)
+    for _ in range(2):
+        assert sorted(people.read().collect(), key=lambda r: r.n) == [("C1", 1), (None, 4)]
+        assert sorted(sales.read().collect(), key=lambda r: r.n) == [("C1", 1), (None, 2), (None, 3), (None, 4)]
+        assert [people.readable(v) for v in range(3)] == [False, False, True]
+        assert [sales.readable(v) for v in range(2)] == [False, True]
+        assert (erase_rows(people, "id", requests), erase_key(sales, "id", requests)) == (0, 0)
+    assert (people.current_version(), sales.current_version()) == (2, 1)
+
+
+def test_erasing_a_key_deleted_before_expires_the_versions_that_hold_it(spark, scratch):
+    table = VersionedTable.create(spark, f"{scratch}/people", spark.createDataFrame([("C1",), ("C2",)], "id string"))
+    table.delete("id = 'C2'")
+    assert erase_rows(table, "id", spark.createDataFrame([("C2",)], "id string")) == 0
+    assert [table.readable(v) for v in range(2)] == [False, True]

@@ -1,5 +1,5 @@
-"""Jobs on the current books after the change feed: gold counts per author and the
-unstored sales view.
+"""Jobs on the books after the change feed: gold counts per author, the unstored sales
+view, and order lines with the catalog values of their own time.
 
 The change feed is folded in one batch (``tidepool.operators.cdc.apply_all``); by
 construction that equals the incremental fold of ``tidepool.streaming.cdc``
@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.order_lines import explode_lines
-from tidepool.operators.cdc import BOOK_CHANGES, apply_all
+from tidepool.functions.timeparts import epoch_to_timestamp
+from tidepool.operators.asof import valid_at
+from tidepool.operators.cdc import BOOK_CHANGES, apply_all, as_state_rows, split_valid
+from tidepool.operators.cdc import SEQ as CHANGED_AT
+from tidepool.operators.history import change_history
+from tidepool.plans.order_reports import ORDERS_DEDUPE_LATEST_SQL, orders_dedupe_latest
 from tidepool.plans.orders import valid_order_number
 from tidepool.workspace import job_dir, read_table, unique_name
 
@@ -55,6 +60,34 @@ def books_sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name)
 
 
+def catalog_versions(books: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every book: those of the change feed, and the catalog row until the first change."""
+    valid, _ = split_valid(changes, BOOK_CHANGES)
+    first = as_state_rows(valid, BOOK_CHANGES).groupBy("book_id").agg(F.min(CHANGED_AT).alias("valid_to"))
+    original = books.join(first, "book_id", "left").withColumn("valid_from", F.lit(None).cast("timestamp"))
+    return change_history(changes, BOOK_CHANGES).unionByName(original.select("book_id", *BOOK_CHANGES.payload, "valid_from", "valid_to"))
+
+
+def lines_as_of_order(orders: DataFrame, versions: DataFrame, feed: DataFrame | None = None) -> DataFrame:
+    """One row per order line with the catalog values its book had when the order was placed.
+
+    ``listed`` is false, and the catalog values are null, for books that were unknown or
+    deleted then and for lines without book or orders without time.  ``feed`` is the raw feed
+    that ``orders`` comes from, if there is one: its times are cheaper to read.
+    """
+    order_time = epoch_to_timestamp("order_timestamp").alias("order_time")
+    lines = orders.select("order_id", order_time, F.explode("books").alias("line")).select(
+        "order_id", "order_time", "line.book_id", "line.quantity", "line.subtotal")
+    return valid_at(lines, versions, "book_id", "order_time", found="listed",
+                    times=None if feed is None else feed.select(order_time))
+
+
+def order_lines_asof_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the latest delivery of every order, with the catalog of their time."""
+    versions = catalog_versions(read_table(spark, data_dir, "books"), read_table(spark, data_dir, "book_changes"))
+    return lines_as_of_order(orders_dedupe_latest(spark, data_dir), versions, read_table(spark, data_dir, "book_orders"))
+
+
 # Reference SQL (DuckDB) for the tests.
 
 CURRENT_BOOKS_SQL = """
@@ -76,3 +109,21 @@ JOIN b ON o.l.book_id = b.book_id
 AUTHOR_COUNTS_SQL = f"""
 SELECT author, count(*) AS books_count FROM ({CURRENT_BOOKS_SQL}) GROUP BY author
 """
+
+ORDER_LINES_ASOF_BOOKS_SQL = f"""
+WITH c AS (
+  SELECT * FROM book_changes
+  WHERE book_id IS NOT NULL AND row_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY book_id, row_time ORDER BY (row_status = 'DELETE') IS TRUE DESC, title DESC NULLS LAST,
+                             author DESC NULLS LAST, category DESC NULLS LAST, price DESC NULLS LAST) = 1),
+d AS (SELECT *, lead(row_time) OVER (PARTITION BY book_id ORDER BY row_time) AS valid_to FROM c),
+v AS (SELECT book_id, title, author, category, price, row_time AS valid_from, valid_to FROM d WHERE (row_status = 'DELETE') IS NOT TRUE
+      UNION ALL
+      SELECT b.book_id, b.title, b.author, b.category, b.price, NULL, f.first
+      FROM books b LEFT JOIN (SELECT book_id, min(row_time) AS first FROM c GROUP BY book_id) f USING (book_id)),
+l AS (SELECT order_id, to_timestamp(order_timestamp) AS order_time, unnest(books) AS l FROM ({ORDERS_DEDUPE_LATEST_SQL}))
+SELECT order_id, order_time, l.l.book_id AS book_id, l.l.quantity AS quantity, l.l.subtotal AS subtotal, v.book_id IS NOT NULL AS listed,
+       v.title, v.author, v.category, v.price
+FROM l LEFT JOIN v ON v.book_id = l.l.book_id AND order_time IS NOT NULL AND (valid_from IS NULL OR valid_from <= order_time)
+                  AND (valid_to IS NULL OR order_time < valid_to)
+"""

@@ -153,6 +153,29 @@ def daily_book_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_copies(read_table(spark, data_dir, "book_orders"), books(spark, data_dir))
 
 
+#: Runs of white space in a name, of any script.
+SPACES = r"[\s\x0B\x{85}\p{Z}]+"
+
+
+def conform_authors(catalog_rows: DataFrame) -> DataFrame:
+    """Every spelling of an author in the catalog with the one name that stands for them all.
+
+    Spellings that differ only in case or white space are one author.  The name is the tidied
+    spelling of most of the author's books; of equals the greatest, so mixed case wins over
+    capitals.  Books without an author count nowhere.
+    """
+    spellings = catalog_rows.where("author IS NOT NULL").groupBy("author").agg(F.count(F.lit(1)).alias("spelling_books"))
+    clean = F.trim(F.regexp_replace("author", SPACES, " "))
+    tidied = spellings.select("author", "spelling_books", clean.alias("clean"), F.lower(clean).alias("same"))
+    names = tidied.groupBy("same", "clean").agg(F.sum("spelling_books").alias("books")).groupBy("same").agg(
+        F.max(F.struct("books", "clean")).alias("best"), F.sum("books").alias("author_books"))
+    return tidied.join(names, "same").select("author", F.col("best.clean").alias("author_name"), "spelling_books", "author_books")
+
+
+def authors_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conform_authors(books(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the tests.
 
 CATALOG_DISTINCT_CATEGORIES_SQL = "SELECT DISTINCT category FROM books"
@@ -192,3 +215,12 @@ SELECT book_id, epoch_ms(1000 * (order_timestamp - (((order_timestamp % 86400) +
        title, CAST(sum(line_quantity) AS BIGINT) AS copies, count(*) AS orders
 FROM ({ORDERS_ENRICHED_SQL}) GROUP BY ALL
 """
+
+AUTHORS_CONFORMED_SQL = rf"""
+WITH a AS (SELECT author, trim(regexp_replace(author, '{SPACES}', ' ', 'g')) AS clean FROM books WHERE author IS NOT NULL),
+n AS (SELECT lower(clean) AS same, clean, count(*) AS books FROM a GROUP BY ALL),
+b AS (SELECT same, sum(books) OVER (PARTITION BY same) AS author_books, clean AS author_name FROM n
+      QUALIFY row_number() OVER (PARTITION BY same ORDER BY books DESC, clean DESC) = 1)
+SELECT author, any_value(author_name) AS author_name, count(*) AS spelling_books, any_value(author_books)::BIGINT AS author_books
+FROM a JOIN b ON b.same = lower(a.clean) GROUP BY author
+"""
