@@ -92,7 +92,8 @@ def test_secret_spans(docs):
     assert ordered(found) == ordered((i, spans(t)) for i, t in ROWS) and sum(len(s) for _, s in found) > 5
 
 
-def test_contaminated_words(spark, docs):
+@pytest.mark.parametrize("broadcast_windows", [0, decontaminate.BROADCAST_WINDOWS])
+def test_contaminated_words(spark, docs, broadcast_windows):
     items = [(1, PASSAGE.upper()), (2, "Beta, 42"), (3, None), (4, " ".join(f"other{i}" for i in range(20))), (5, PASSAGE[70:])]
     split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
     grams = {}
@@ -110,7 +111,8 @@ def test_contaminated_words(spark, docs):
                     found |= own
         return len(words), len(covered), sorted(found), bool(covered) and 20 * len(covered) >= len(words)
 
-    rows = decontaminate.contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    rows = decontaminate.contamination(docs, spark.createDataFrame(items, "item_id long, text string"),
+                                       broadcast_windows=broadcast_windows).collect()
     assert ordered((r.doc_id, r.n_words, r.n_hit, r["items"], r.contaminated) for r in rows) == ordered((i, *hits(t)) for i, t in ROWS)
 
 

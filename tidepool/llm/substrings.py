@@ -35,6 +35,9 @@ SHARD_WORDS = 400_000
 #: Different fragments of an anchor, about, from which it is split; one of ``SAMPLE`` documents is looked at for this.
 CROWDED = 1024
 SAMPLE = 16
+#: Anchors split at most, which bounds what the tasks are sent to 8 MB.  An anchor beyond them has less than
+#: one millionth of the fragments in the sample.
+MOST_CROWDED = 1_000_000
 #: Different fragments that a task holds to find equal ones before it sends them.
 HELD_FRAGMENTS = 100_000
 
@@ -212,11 +215,11 @@ def _anchors(size: int, crowded: np.ndarray):
 
 
 def _crowded(rows: DataFrame, size: int) -> np.ndarray:
-    """Anchors with many different fragments, by a sample.  What is split changes no result."""
+    """The anchors with the most different fragments, by a sample.  What is split changes no result."""
     runs = rows.where(F.pmod("key", F.lit(SAMPLE)) == 0).select("key", "text").mapInArrow(_anchors(size, np.empty(0, np.uint64)), _FRAGMENT)
     table = (
         runs.select("anchor", "content").distinct().groupBy("anchor").count()
-        .where(F.col("count") >= max(2, CROWDED // SAMPLE)).select("anchor").toArrow())
+        .where(F.col("count") >= max(2, CROWDED // SAMPLE)).orderBy(F.desc("count")).limit(MOST_CROWDED).select("anchor").toArrow())
     return np.sort(table.column(0).to_numpy().view(np.uint64))
 
 
