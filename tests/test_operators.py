@@ -13,6 +13,7 @@ from tidepool.operators import cdc, changes, quality
 from tidepool.operators.asof import valid_at
 from tidepool.operators.dedupe import By, one_per_key
 from tidepool.plans.buyers import recommendations
+from tidepool.plans.catalog import bestseller_pivot
 
 BOOK_CHANGE_SCHEMA = (
     "book_id string, title string, author string, category string, price double, "
@@ -202,3 +203,16 @@ def test_recommendations_leave_out_owned_books(spark):
     found = sorted(map(tuple, recommendations(orders).collect()))
     assert found == [("C1", 1, "C", 1), ("C2", 1, "C", 1), ("C3", 1, "B", 2), ("C4", 1, "B", 2), ("C4", 2, "C", 1)]
     assert sorted(map(tuple, recommendations(orders, partners=1).collect())) == [("C3", 1, "B", 2), ("C4", 1, "B", 2)]
+
+
+def test_bestseller_pivot_groups_customers_and_books_once(spark):
+    line = "array<struct<book_id:string,quantity:bigint,subtotal:bigint>>"
+    orders = spark.createDataFrame(
+        [("C1", [("B01", 2, 1), ("B01", 3, 1), ("B77", 1, 1)]), ("C1", [("B02", None, 1)]), ("C2", [("B77", 4, 1)]),
+         ("C3", [("gone", 1, 1)]), (None, [("B02", 1, 1)])], f"customer_id string, books {line}")
+    books = spark.createDataFrame([("B01",), ("B02",), ("B77",)], "book_id string")
+    found = bestseller_pivot(orders, books, ["B01", "B02"])
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [("C1", 5, None), ("C2", None, None), (None, None, 1)], key=str)
+    # Lines by customer and book, then customers: a third grouping would hold all pairs in memory again.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 2

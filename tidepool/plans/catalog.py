@@ -113,12 +113,14 @@ def bestseller_pivot(orders: DataFrame, catalog_rows: DataFrame, values: list[st
 
     Lines are summed per customer and book before the catalog join, so a bestseller
     reaches it as one row per customer.  The values are listed, so no discovery job runs.
+    Each column is a sum of its own: a pivot would first group the lines by customer and
+    book once more, and hold all of those groups in memory beside the first ones.
     """
     lines = explode_lines(orders, ["customer_id"]).select(
         "customer_id", F.col("line.book_id").alias("book_id"), F.col("line.quantity").alias("line_quantity"))
     copies = lines.groupBy("customer_id", "book_id").agg(F.sum("line_quantity").alias("line_quantity"))
-    return copies.join(catalog_rows.select("book_id"), "book_id").groupBy("customer_id").pivot("book_id", values).agg(
-        F.sum("line_quantity"))
+    return copies.join(catalog_rows.select("book_id"), "book_id").groupBy("customer_id").agg(
+        *[F.sum(F.when(F.col("book_id") == value, F.col("line_quantity"))).alias(value) for value in values])
 
 
 def customer_book_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
