@@ -37,17 +37,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def as_variant(text: Column | str) -> Column:
-    """The JSON text as a VARIANT; null when it is null or not valid JSON.
+def _alone_in_object(text: Column | str) -> Column:
+    """The JSON text as the only entry of the array ``d`` of a VARIANT object; null when it is null or not valid JSON.
 
     The parser stops after the first value it reads.  Inside an array it has to read on,
     so text that goes on after its value is found out.  Such text could close the array and
     what is around it by itself, so it is read in two surroundings that close differently.
+    Text without a closing bracket cannot do that, and is read once.
     """
     in_object = F.try_parse_json(F.concat(F.lit('{"d":['), _col(text), F.lit("]}")))
     in_array = F.try_parse_json(F.concat(F.lit("[["), _col(text), F.lit("]]")))
-    alone = F.try_variant_get(in_object, "$.d[1]", "variant").isNull() & in_array.isNotNull()
-    return F.when(alone, F.try_variant_get(in_object, "$.d[0]", "variant"))
+    stays_inside = ~F.contains(_col(text), F.lit("]")) | in_array.isNotNull()
+    alone = F.try_variant_get(in_object, "$.d[1]", "variant").isNull() & stays_inside
+    return F.when(alone, in_object)
+
+
+def as_variant(text: Column | str) -> Column:
+    """The JSON text as a VARIANT; null when it is null or not valid JSON."""
+    return F.try_variant_get(_alone_in_object(text), "$.d[0]", "variant")
 
 
 def json_path(text: Column | str, path: str, type_: str = "string") -> Column:
@@ -56,7 +63,7 @@ def json_path(text: Column | str, path: str, type_: str = "string") -> Column:
     Null when the text is null or invalid, when the path is missing, or when the
     value cannot be cast.  JSON strings come out unescaped.
     """
-    return F.try_variant_get(as_variant(text), path, type_)
+    return F.try_variant_get(_alone_in_object(text), f"$.d[0]{path.removeprefix('$')}", type_)
 
 
 def parse_like_sample(text: Column | str, sample: str = SAMPLE_PROFILE) -> Column:
