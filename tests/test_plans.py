@@ -63,3 +63,13 @@ def test_daily_book_copies_aggregates_before_joining(spark, sf_small):
     plan = executed_plan(catalog.daily_book_copies(spark, sf_small))
     join_at = plan.find("Join")
     assert join_at != -1 and plan.find("partial_sum", join_at) != -1
+
+
+def test_book_sets_keep_no_rows_where_the_orders_are_read(spark, scratch):
+    line = [("B1", 1, 10), ("B1", 2, 20)]
+    schema = "order_id string, customer_id string, books array<struct<book_id:string,quantity:bigint,subtotal:bigint>>"
+    rows = [("o1", "C1", line), ("o1", "C1", line), (None, None, None)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/book_orders.parquet")
+    sets = customers.customer_book_sets(spark, scratch)
+    assert "Aggregate" not in executed_plan(sets).rsplit("Exchange", 1)[1]
+    assert sorted(map(tuple, sets.collect()), key=str) == [("C1", ["o1"], ["B1"]), (None, [], [])]

@@ -139,8 +139,10 @@ def customer_book_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     and one (customer, 'book', book_id) row per line.  These rows are made distinct
     first.  That shuffle is keyed by (customer, kind, value), so a big customer's
     values spread over many tasks and only distinct values reach the final
-    per-customer lists.  Null values keep every customer in the result and are
-    skipped by ``collect_list``.
+    per-customer lists.  Hardly any row repeats within one part of the feed, so the rows
+    are dealt out before they are made distinct: a task that reads orders then keeps
+    none of them in memory, however large its part is.  Null values keep every customer
+    in the result and are skipped by ``collect_list``.
     """
     feed = read_table(spark, data_dir, "book_orders")
     tagged = feed.select(
@@ -155,7 +157,7 @@ def customer_book_sets(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         ).alias("item"),
     ).select("customer_id", "item.kind", "item.value")
-    distinct = tagged.distinct()
+    distinct = tagged.repartition("customer_id", "kind", "value").distinct()
     return distinct.groupBy("customer_id").agg(
         F.sort_array(F.collect_list(F.when(F.col("kind") == "order", F.col("value")))).alias("orders_set"),
         F.sort_array(F.collect_list(F.when(F.col("kind") == "book", F.col("value")))).alias("books_set"),
