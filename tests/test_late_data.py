@@ -73,6 +73,19 @@ def test_waiting_orders_join_once_their_customer_is_known(spark, scratch):
         assert [r.order_id for r in waiting.read_waiting().collect()] == ["o7"]
 
 
+def test_orders_that_may_wait_are_looked_up_once(spark, scratch, monkeypatch):
+    pipeline = OrderPipeline(spark, f"{scratch}/landing", f"{scratch}/root", lambda: spark.createDataFrame(KNOWN, CUSTOMER_SCHEMA), keep_waiting=True)
+    land(landings(spark)[1], pipeline.landing, "orders-1.parquet")
+    pipeline.run_bronze()
+    frame, joins = type(spark.range(1)), []
+    join = frame.join
+    monkeypatch.setattr(frame, "join", lambda self, *args, **kwargs: joins.append(1) or join(self, *args, **kwargs))
+    pipeline.run_silver()
+    assert len(joins) == 1
+    assert [r.order_id for r in pipeline.read_silver().collect()] == ["o3", "o3"]
+    assert [r.order_id for r in WaitingOrders(pipeline).read_waiting().collect()] == ["o4"]
+
+
 def test_a_stopped_retry_is_finished_by_the_next_one(spark, scratch, monkeypatch):
     rows = list(KNOWN)
     pipeline = OrderPipeline(spark, f"{scratch}/landing", f"{scratch}/root", lambda: spark.createDataFrame(rows, CUSTOMER_SCHEMA), keep_waiting=True)

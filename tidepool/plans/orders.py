@@ -64,10 +64,19 @@ def silver_from_lookup(orders: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def orders_without_customer(orders: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Orders that ``silver_orders`` leaves out only because their customer is not in the lookup."""
+def orders_looked_up(orders: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Orders with a customer_id and a positive quantity, named, and whether their customer is ``known``.
+
+    Those that are known are the rows of ``silver_orders``; the others wait for their customer.
+    """
     return orders.where((F.col("quantity") > 0) & F.col("customer_id").isNotNull()).join(
-        lookup, "customer_id", "left_anti").select(*ORDER_COLUMNS)
+        lookup.select("customer_id", "f_name", "l_name", F.lit(True).alias("known")), "customer_id", "left").select(
+        *ORDER_COLUMNS, "f_name", "l_name", F.coalesce("known", F.lit(False)).alias("known"))
+
+
+def silver_from_looked_up(looked_up: DataFrame) -> DataFrame:
+    """``silver_orders`` from the result of ``orders_looked_up``."""
+    return looked_up.where("known").withColumn("order_timestamp", epoch_to_timestamp("order_timestamp")).select(*SILVER_COLUMNS)
 
 
 def valid_order_number() -> F.Column:

@@ -124,17 +124,27 @@ class OrderPipeline:
         try:
 
             def enrich(batch: DataFrame, batch_id: int) -> None:
-                known = lookup
-                if self.keep_waiting and not write_batch(steps.orders_without_customer(batch, lookup), self.unmatched, batch_id):
-                    # A replayed batch: customers that have arrived since stay unknown to it, as their orders wait.
-                    waiting = self.spark.read.parquet(f"{self.unmatched}/batch_id={batch_id}").select("customer_id").distinct()
-                    known = lookup.join(waiting, "customer_id", "left_anti")
-                write_batch(steps.silver_from_lookup(batch, known), silver, batch_id)
+                if self.keep_waiting:
+                    self._enrich_or_keep(batch, lookup, batch_id)
+                else:
+                    write_batch(steps.silver_from_lookup(batch, lookup), silver, batch_id)
 
             run_available(stream, self._checkpoint("silver"), lambda w: w.foreachBatch(enrich))
         finally:
             lookup.unpersist()
 
+    def _enrich_or_keep(self, batch: DataFrame, lookup: DataFrame, batch_id: int) -> None:
+        """Write a batch's orders of known customers to silver and keep the others.
+
+        Each order is looked up once and the result is stored.  A replayed batch takes it from
+        there, so customers that have arrived since stay unknown to it, as their orders wait.
+        """
+        table = f"{self.root}/looked_up"
+        write_batch(steps.orders_looked_up(batch, lookup), table, batch_id)
+        looked_up = self.spark.read.parquet(f"{table}/batch_id={batch_id}")
+        write_batch(looked_up.where("NOT known").select(*steps.ORDER_COLUMNS), self.unmatched, batch_id)
+        write_batch(steps.silver_from_looked_up(looked_up), self.silver, batch_id)
+
     def silver_schema(self) -> T.StructType:
         sample = self.spark.createDataFrame([], self.feed_schema())
         lookup = self.spark.createDataFrame([], "customer_id string, email string, profile string, updated string")
